@@ -169,21 +169,45 @@ def cohort_days(cohort: DataFrame, citations_clean: DataFrame, window_days: int
     )
 
 
+def earliest_row(flag: Column) -> Column:
+    """``(date, doi)`` of the earliest-dated flagged row with a DOI, ties to
+    the smaller DOI; null if there is none. A minimum, so partial results
+    of separate batches merge with ``least``."""
+    return F.min(F.when(flag & F.col("doi").isNotNull(), F.struct("date", "doi")))
+
+
 def earliest_doi(flag: Column) -> Column:
-    """DOI of the earliest-dated flagged row with a DOI; ties to the smaller
-    DOI; null if there is none."""
-    return F.min(F.when(flag & F.col("doi").isNotNull(), F.struct("date", "doi")))["doi"]
+    """DOI of the earliest-dated flagged row with a DOI (see :func:`earliest_row`)."""
+    return earliest_row(flag)["doi"]
 
 
 def window_summary(days: DataFrame) -> DataFrame:
     """Per cited cohort article: both window totals, whether any usable
-    row falls in a window, and the DOI of the earliest in-window row."""
+    row falls in a window, and the earliest in-window row with a DOI.
+
+    Every column is a sum, a maximum or a minimum, so summaries of
+    separate citation batches combine into the summary of their union.
+    """
     either = F.col("pre") | F.col("post")
     return days.groupBy("arxiv_id").agg(
         F.sum(F.when(F.col("pre"), F.col("cit")).otherwise(0)).alias("preprint_total"),
         F.sum(F.when(F.col("post"), F.col("cit")).otherwise(0)).alias("postprint_total"),
         F.max(either).alias("in_window"),
-        earliest_doi(either).alias("window_doi"),
+        earliest_row(either).alias("window_first"),
+    )
+
+
+def merge_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The window summary of two disjoint citation batches' union."""
+    def add(c: str) -> Column:
+        return F.coalesce(a[c], F.lit(0)) + F.coalesce(b[c], F.lit(0))
+
+    return a.join(b, a["arxiv_id"] == b["arxiv_id"], "full").select(
+        F.coalesce(a["arxiv_id"], b["arxiv_id"]).alias("arxiv_id"),
+        add("preprint_total").alias("preprint_total"),
+        add("postprint_total").alias("postprint_total"),
+        (F.coalesce(a["in_window"], F.lit(False)) | F.coalesce(b["in_window"], F.lit(False))).alias("in_window"),
+        F.least(a["window_first"], b["window_first"]).alias("window_first"),
     )
 
 
@@ -194,11 +218,27 @@ def prepared(
     published_by: str = PUBLISHED_BY,
 ) -> tuple[DataFrame, DataFrame]:
     """The checked, unique cohort and the cleaned citations."""
-    cohort = one_row_per_article(
+    return cohort_of(articles, min_preprint_days, published_by), clean_citations(citations)
+
+
+def cohort_of(
+    articles: DataFrame,
+    min_preprint_days: int = MIN_PREPRINT_DAYS,
+    published_by: str = PUBLISHED_BY,
+) -> DataFrame:
+    """Eligible articles, checked and keyed by ``arxiv_id``, with the columns
+    the first-year table takes from the article."""
+    return one_row_per_article(
         eligible_cohort(clean_articles(articles), min_preprint_days, published_by),
         ["doi", "preprint_date", "publication_date"],
     )
-    return cohort, clean_citations(citations)
+
+
+# Schema of :func:`window_summary`, the mergeable per-article state.
+SUMMARY_SCHEMA = (
+    "arxiv_id string, preprint_total bigint, postprint_total bigint, "
+    "in_window boolean, window_first struct<date: date, doi: string>"
+)
 
 
 def first_year_citations(
@@ -225,7 +265,7 @@ def finish(cohort: DataFrame, summary: DataFrame) -> DataFrame:
     """Attach per-article window totals to the whole cohort, zero-filled."""
     return cohort.join(summary, "arxiv_id", "left").select(
         "arxiv_id",
-        F.when(F.col("in_window"), F.col("window_doi")).otherwise(F.col("doi")).alias("doi"),
+        F.when(F.col("in_window"), F.col("window_first.doi")).otherwise(F.col("doi")).alias("doi"),
         F.coalesce(F.col("postprint_total"), F.lit(0)).cast("bigint").alias("postprint_citations_1styear"),
         "preprint_date",
         "publication_date",

@@ -16,12 +16,15 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """CSV with a header row and no index column; quotes doubled inside."""
+    """CSV with a header row and no index column; quotes doubled inside,
+    text written exactly (surrounding spaces kept), null as an empty field."""
     (
         df.write.mode(mode)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
