@@ -21,7 +21,4 @@ def is_iso_date_text(text: Column) -> Column:
 
 def iso_date(text: Column) -> Column:
     """The date part of ISO date text, or null when it is not a valid date."""
-    return F.when(
-        text.rlike(ISO_DATE_TEXT),
-        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
-    )
+    return F.when(text.rlike(ISO_DATE_TEXT), F.substring(text, 1, 10).try_cast("date"))

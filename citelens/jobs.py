@@ -170,7 +170,7 @@ def impact_frac_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_authorships(spark: SparkSession, folder: str) -> DataFrame:
     """The de-duplicated author table, written and returned as stored."""
-    stored = authors.run_author_job(_authors(spark, folder), new_work_path(spark, "author-job"))
+    stored = authors.run_author_job(_authors(spark, folder), new_work_path(spark, "author-job"), ("authorships_clean",))
     return stored["authorships_clean"]
 
 
@@ -192,13 +192,13 @@ def author_breakdowns(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_authors(spark: SparkSession, folder: str) -> DataFrame:
     """The first-author table, written and returned as stored."""
-    stored = authors.run_author_job(_authors(spark, folder), new_work_path(spark, "author-job"))
+    stored = authors.run_author_job(_authors(spark, folder), new_work_path(spark, "author-job"), ("first_authors",))
     return stored["first_authors"]
 
 
 def last_authors(spark: SparkSession, folder: str) -> DataFrame:
     """The last-author table, written and returned as stored."""
-    stored = authors.run_author_job(_authors(spark, folder), new_work_path(spark, "author-job"))
+    stored = authors.run_author_job(_authors(spark, folder), new_work_path(spark, "author-job"), ("last_authors",))
     return stored["last_authors"]
 
 
@@ -263,13 +263,14 @@ def pseudo_h_approx_median_frac(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_author_citations(spark: SparkSession, folder: str) -> DataFrame:
-    """The linking job: runs the citation and author jobs, reads the stored
-    first-year table, writes the link and returns the stored link."""
+    """The linking job: stores the first-year table, reads it back, links
+    it to the first authors, writes the link and returns the stored link."""
     work = new_work_path(spark, "link-job")
-    citations.run_citation_job(_articles(spark, folder), _citations(spark, folder), f"{work}/citations")
-    stored = authors.run_author_job(_authors(spark, folder), f"{work}/authors")
+    citations.run_citation_job(
+        _articles(spark, folder), _citations(spark, folder), f"{work}/citations", export_dois=False
+    )
     return linking.run_link_job(
-        f"{work}/citations/article_citations", stored["first_authors"], f"{work}/first_author_citations"
+        f"{work}/citations/article_citations", _first_authors(spark, folder), f"{work}/first_author_citations"
     )
 
 

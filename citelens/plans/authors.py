@@ -94,18 +94,29 @@ def missing_affiliations(first: DataFrame) -> DataFrame:
     return first.where(F.col("affiliation_seq").isNull() & F.col("organization_enhanced").isNull())
 
 
-def run_author_job(raw: DataFrame, out_dir: str, mode: str = "errorifexists") -> dict[str, DataFrame]:
-    """Write the de-duplicated author table, then the first- and last-author
-    tables derived from the stored copy; return the three stored tables."""
+AUTHOR_TABLES = ("authorships_clean", "first_authors", "last_authors")
+
+
+def run_author_job(
+    raw: DataFrame,
+    out_dir: str,
+    tables: tuple[str, ...] = AUTHOR_TABLES,
+    mode: str = "errorifexists",
+) -> dict[str, DataFrame]:
+    """Write the chosen author tables below ``out_dir`` (the de-duplicated
+    table, the first-author and the last-author table) and return them as
+    stored. Role tables derive from the stored de-duplicated table when it
+    is written in the same run."""
     from citelens.sources.sinks import write_parquet
 
     spark = raw.sparkSession
-    clean_path = write_parquet(clean_authorships(raw), f"{out_dir}/authorships_clean", mode)
-    clean = spark.read.parquet(clean_path)
-    first_path = write_parquet(first_authors(clean), f"{out_dir}/first_authors", mode)
-    last_path = write_parquet(last_authors(clean), f"{out_dir}/last_authors", mode)
-    return {
-        "authorships_clean": clean,
-        "first_authors": spark.read.parquet(first_path),
-        "last_authors": spark.read.parquet(last_path),
-    }
+    stored: dict[str, DataFrame] = {}
+    clean = clean_authorships(raw)
+    if "authorships_clean" in tables:
+        clean = spark.read.parquet(write_parquet(clean, f"{out_dir}/authorships_clean", mode))
+        stored["authorships_clean"] = clean
+    roles = {"first_authors": first_authors, "last_authors": last_authors}
+    for name, build in roles.items():
+        if name in tables:
+            stored[name] = spark.read.parquet(write_parquet(build(clean), f"{out_dir}/{name}", mode))
+    return stored

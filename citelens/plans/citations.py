@@ -83,6 +83,10 @@ def clean_citations(citations: DataFrame) -> DataFrame:
     dropped); rows with a null date or null ``cit_day`` are removed, repeats
     stay, a null ``cit`` stays null. Date text that is not an ISO date
     stops the job.
+
+    Rows without date text or offset are dropped on the raw columns (a
+    filter the Parquet scan can use), so the date is parsed and checked
+    once per kept row.
     """
     require_columns(citations, CITATIONS, "citations")
     text = F.col("date")
@@ -91,13 +95,13 @@ def clean_citations(citations: DataFrame) -> DataFrame:
         F.lit("citations: date is not an ISO date: '"), text,
         F.lit("' (arxiv_id "), F.coalesce(F.col("arxiv_id"), F.lit("null")), F.lit(")"),
     )
-    return citations.select(
+    return citations.where(text.isNotNull() & F.col("cit_day").isNotNull()).select(
         F.lower("arxiv_id").alias("arxiv_id"),
         F.col("doi"),
-        fail_if(text.isNotNull() & parsed.isNull(), message, parsed).alias("date"),
+        fail_if(parsed.isNull(), message, parsed).alias("date"),
         F.col("cit_day").cast("bigint").alias("cit_day"),
         F.col("cit").cast("bigint").alias("cit"),
-    ).where(F.col("date").isNotNull() & F.col("cit_day").isNotNull())
+    )
 
 
 def eligible_cohort(
@@ -366,7 +370,11 @@ def cohort_histogram(articles: DataFrame, column: str, bins: int = 100) -> DataF
 
 
 def run_citation_job(
-    articles: DataFrame, citations: DataFrame, out_dir: str, mode: str = "errorifexists"
+    articles: DataFrame,
+    citations: DataFrame,
+    out_dir: str,
+    export_dois: bool = True,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """The whole citation job: export the published DOI list as CSV
     (``out_dir/published_dois``) for the bibliographic match, write the
@@ -374,6 +382,7 @@ def run_citation_job(
     return the stored table."""
     from citelens.sources.sinks import write_csv, write_parquet
 
-    write_csv(published_dois(articles), f"{out_dir}/published_dois", mode)
+    if export_dois:
+        write_csv(published_dois(articles), f"{out_dir}/published_dois", mode)
     stored = write_parquet(ranked(first_year_citations(articles, citations)), f"{out_dir}/article_citations", mode)
     return articles.sparkSession.read.parquet(stored)
