@@ -19,6 +19,10 @@ def read_csv_text(
 ) -> DataFrame:
     """All columns of the CSV files under ``path`` as text, bound by header.
 
+    Column names come from the header; every file's header is checked
+    against them, so a file whose columns are in another order fails the
+    read instead of being bound by position.
+
     ``multi_line`` allows quoted line breaks inside fields; it reads each
     file in one task, so deliver many moderate files rather than one large
     one. Turn it off for files known to have no such fields to let Spark
@@ -31,6 +35,7 @@ def read_csv_text(
         .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .csv(path)
     )
 
