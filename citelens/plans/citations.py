@@ -16,9 +16,10 @@ Plan. The citation table is by far the largest, and one article can hold a
 large share of its rows. Before anything is shuffled by article, repeated
 rows of one article, day, offset and DOI are collapsed by a partial
 aggregate (:func:`article_days`), so an article's rows shrink to at most
-its distinct citation days; then one join to the cohort and one grouped
-aggregate give every window total, the window flags and the DOI choice
-together, instead of one pass per window. The cohort is never forced into
+its distinct citation days; then one left join from the cohort and one
+grouped aggregate on that join's partitioning give every window total, the
+window flags and the DOI choice together, zero rows included, instead of
+one pass per window. The cohort is never forced into
 a broadcast, as it grows with the data; adaptive execution broadcasts it
 when its measured size is small.
 """
@@ -261,8 +262,36 @@ def first_year_citations(
     :func:`ranked` for the published order.
     """
     cohort, clean = prepared(articles, citations, min_preprint_days, published_by)
-    summary = window_summary(cohort_days(cohort, clean, window_days))
-    return finish(cohort, summary)
+    summary = cohort_summary(cohort, clean, window_days)
+    return summary.select(
+        "arxiv_id",
+        F.when(F.col("in_window"), F.col("window_first.doi")).otherwise(F.col("article_doi")).alias("doi"),
+        F.col("postprint_total").cast("bigint").alias("postprint_citations_1styear"),
+        "preprint_date",
+        "publication_date",
+        F.col("preprint_total").cast("bigint").alias("preprint_citations_1styear"),
+    )
+
+
+def cohort_summary(cohort: DataFrame, clean: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Every cohort article with its window summary, in one join.
+
+    The cohort is joined to the collapsed citation days with a left outer
+    join, so an uncited article keeps one row of nulls (zero totals, a null
+    ``in_window``), and the aggregate runs on the join's own partitioning by
+    ``arxiv_id``: one cohort scan, one join, no further shuffle.
+    """
+    articles = cohort.withColumnRenamed("doi", "article_doi")
+    days = articles.join(article_days(clean), "arxiv_id", "left").withColumns(
+        {"pre": in_preprint_year(window_days), "post": in_postprint_year(window_days)}
+    )
+    either = F.col("pre") | F.col("post")
+    return days.groupBy("arxiv_id", "article_doi", "preprint_date", "publication_date").agg(
+        F.sum(F.when(F.col("pre"), F.col("cit")).otherwise(0)).alias("preprint_total"),
+        F.sum(F.when(F.col("post"), F.col("cit")).otherwise(0)).alias("postprint_total"),
+        F.max(either).alias("in_window"),
+        earliest_row(either).alias("window_first"),
+    )
 
 
 def finish(cohort: DataFrame, summary: DataFrame) -> DataFrame:
@@ -290,8 +319,7 @@ def citation_coverage(articles: DataFrame, citations: DataFrame, window_days: in
     whatever its count), ``outside_window`` (usable rows, none in a window)
     or ``never_cited`` (no usable row)."""
     cohort, clean = prepared(articles, citations)
-    summary = window_summary(cohort_days(cohort, clean, window_days))
-    return cohort.join(summary, "arxiv_id", "left").select(
+    return cohort_summary(cohort, clean, window_days).select(
         "arxiv_id",
         F.when(F.col("in_window"), F.lit("in_window"))
         .when(F.col("in_window").isNotNull(), F.lit("outside_window"))
