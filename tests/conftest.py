@@ -40,11 +40,10 @@ def small(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_dir) -> str:
-    folder = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
+    """The small copy of the tables with nulls, repeated rows and keys."""
+    folder = os.path.join(data_dir, "odd")
     if not os.path.isdir(folder):
-        folder = os.path.join(data_dir, "odd")
-    if not os.path.isdir(folder):
-        pytest.skip("no odd-rows folder next to the test data")
+        pytest.skip("no odd-rows folder in the test data")
     return folder
 
 

@@ -17,6 +17,7 @@ ARTICLE_TYPES = (
 )
 CITATION_TYPES = "arxiv_id string, doi string, date string, cit_day bigint, cit bigint"
 
+# Invented articles and citation days, each chosen to pin one rule.
 ARTICLES = """
 arxiv_id,doi,srcid,preprint_date,publication_date,preprint_days,pre_publication_n_cit,post_publication_n_cit
 0704.0010,10.1/A,1,2013-01-01,2015-01-01,730,31,224
