@@ -307,6 +307,16 @@ def doi_case_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return linking.doi_case_mismatches(_article_citations(spark, folder), _first_authors(spark, folder))
 
 
+def first_year_citations_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return citations.totals_by_publication_year(_article_citations(spark, folder))
+
+
+def last_author_impact_citations(spark: SparkSession, folder: str) -> DataFrame:
+    last = authors.last_authors(_clean_authors(spark, folder))
+    link = linking.link_authors(_article_citations(spark, folder), last, extra=["author_seq"])
+    return linking.impact_link(link, _scores(spark, folder, "full"), _scores(spark, folder, "frac"))
+
+
 def first_author_impact_citations(spark: SparkSession, folder: str) -> DataFrame:
     return linking.impact_link(
         _first_author_link(spark, folder), _scores(spark, folder, "full"), _scores(spark, folder, "frac")

@@ -414,3 +414,16 @@ def run_citation_job(
         write_csv(published_dois(articles), f"{out_dir}/published_dois", mode)
     stored = write_parquet(ranked(first_year_citations(articles, citations)), f"{out_dir}/article_citations", mode)
     return articles.sparkSession.read.parquet(stored)
+
+
+def totals_by_publication_year(article_citations: DataFrame) -> DataFrame:
+    """Per publication year of the eligible articles: how many there are,
+    how many were cited in either first year, and the summed first-year
+    totals. One partial aggregate over the first-year table."""
+    cited = (F.col("preprint_citations_1styear") > 0) | (F.col("postprint_citations_1styear") > 0)
+    return article_citations.groupBy(F.year("publication_date").alias("publication_year")).agg(
+        F.count("*").alias("articles"),
+        F.count(F.when(cited, 1)).alias("cited_articles"),
+        F.sum("preprint_citations_1styear").cast("bigint").alias("preprint_total"),
+        F.sum("postprint_citations_1styear").cast("bigint").alias("postprint_total"),
+    )
