@@ -8,6 +8,9 @@ row: all of them update in place, so late rows and rows out of date order
 still count; no watermark drops anything). The state grows with the number
 of cited articles, not with the rows.
 
+The cohort (checked eligible articles) is written below ``<output>/cohort``
+once per start and joined from there.
+
 Output: in update mode each micro-batch writes only the articles it
 changed, appended under ``<output>/updates`` and tagged with the batch id.
 A batch re-run after a failure writes the same rows again under the same
@@ -17,12 +20,15 @@ latest batch, gives the same table either way.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citelens.plans import citations as cz
 from citelens.schemas import CITATIONS
+from citelens.sources.sinks import write_parquet
 
 CITATIONS_DDL = ", ".join(f"{c} {t}" for c, t in CITATIONS.items())
 
@@ -46,7 +52,14 @@ def first_year_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
-    keys = cz.cohort_of(articles).select("arxiv_id", "preprint_date", "publication_date")
+    # The checked cohort is written once per run and read back, so each
+    # micro-batch joins a stored table instead of re-running the article
+    # checks and grouping.
+    stored = write_parquet(
+        cz.cohort_of(articles).select("arxiv_id", "preprint_date", "publication_date"),
+        f"{output.rstrip('/')}/cohort/{uuid.uuid4().hex}",
+    )
+    keys = spark.read.parquet(stored)
     days = (
         cz.clean_citations(stream)
         .join(keys, "arxiv_id")
