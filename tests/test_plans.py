@@ -14,11 +14,11 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_first_year_scans_citations_once(spark, small):
+def test_first_year_scans_each_table_once(spark, small):
     plan = cz.first_year_citations(read_table(spark, small, "articles"), read_table(spark, small, "citations"))
-    text = plan._jdf.queryExecution().optimizedPlan().toString()
-    assert text.count("citations.parquet") <= 1
-    assert plan_text(plan).count("Scan parquet") == plan_text(plan).count("Scan parquet")
+    text = plan_text(plan)
+    assert text.count("citations.parquet") == 1
+    assert text.count("articles.parquet") == 1
 
 
 @pytest.mark.parametrize(
