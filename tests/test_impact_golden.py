@@ -77,3 +77,19 @@ def test_approx_median_rank_within_tolerance(spark):
     rank = ranked.index(row["median"])
     assert row["n"] == 5000
     assert abs(rank - 2500) <= 0.01 * 5000 and not math.isnan(row["median"])
+
+
+@pytest.mark.parametrize("counting", ["full", "frac"])
+def test_approx_median_on_tables_within_rank_tolerance(spark, small, odd, counting):
+    from citelens import jobs
+
+    for folder in (small, odd):
+        row = getattr(jobs, f"pseudo_h_approx_median_{counting}")(spark, folder).collect()[0]
+        values = sorted(
+            r[0] for r in getattr(jobs, f"pseudo_h_{counting}")(spark, folder).select("pseudo_h").collect()
+            if r[0] is not None
+        )
+        assert row["n"] == len(values)
+        first, last = values.index(row["median"]), len(values) - 1 - values[::-1].index(row["median"])
+        middle = len(values) / 2
+        assert min(abs(first - middle), abs(last - middle), 0 if first <= middle <= last else math.inf) <= 0.01 * len(values)
