@@ -53,3 +53,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing path below the checkpoint folder."""
     return f"{checkpoint_root(spark)}/citelens/{label}-{uuid.uuid4().hex}"
+
+
+def cluster_conf(
+    input_bytes: int,
+    partition_bytes: int = 256 * 1024**2,
+    max_partitions: int = 100_000,
+) -> dict[str, str]:
+    """Settings sized for ``input_bytes`` of input on a cluster.
+
+    Scan splits and shuffle partitions aim at ``partition_bytes`` each, so a
+    task's share fits executor memory without spilling much; adaptive
+    execution starts from that many shuffle partitions, merges small ones
+    and splits skewed join partitions above the same size. Streaming state
+    goes to RocksDB so large de-duplication and totals state stays off-heap.
+    """
+    partitions = max(1, min(max_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        **DEFAULT_CONF,
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

@@ -52,3 +52,12 @@ def test_result_independent_of_partitioning(spark, small):
         map(tuple, cz.first_year_citations(articles.repartition(7), citations.repartition(13, "cit")).collect())
     )
     assert base == shuffled
+
+
+def test_cluster_conf_sizes_partitions():
+    from citelens.session import cluster_conf
+
+    conf = cluster_conf(100 * 1024**4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100_000
+    assert cluster_conf(10 * 1024**3)["spark.sql.shuffle.partitions"] == "40"
+    assert conf["spark.sql.adaptive.enabled"] == "true"
