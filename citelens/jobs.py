@@ -207,7 +207,9 @@ def last_author_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_last_authors(spark: SparkSession, folder: str) -> DataFrame:
-    return authors.repeated_last_authors(authors.last_authors(_clean_authors(spark, folder)))
+    # The last-author table is read twice (key counts, rows): checkpoint it
+    # once instead of de-duplicating and joining the authors twice.
+    return authors.repeated_last_authors(authors.last_authors(_clean_authors(spark, folder)).checkpoint())
 
 
 def missing_affiliations(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,11 +285,13 @@ def first_author_citations_head30(spark: SparkSession, folder: str) -> DataFrame
 
 
 def repeated_first_author_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return linking.repeated_doi_rows(_first_author_link(spark, folder))
+    # The link is read twice (DOI counts, rows): checkpoint it once instead
+    # of running the citation and author plans twice.
+    return linking.repeated_doi_rows(_first_author_link(spark, folder).checkpoint())
 
 
 def repeated_first_author_rows_head30(spark: SparkSession, folder: str) -> DataFrame:
-    return linking.head_ranked(linking.repeated_doi_rows(_first_author_link(spark, folder)), 30)
+    return linking.head_ranked(linking.repeated_doi_rows(_first_author_link(spark, folder).checkpoint()), 30)
 
 
 def institution_first_year_citations(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,7 +308,9 @@ def last_author_citations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def doi_case_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    return linking.doi_case_mismatches(_article_citations(spark, folder), _first_authors(spark, folder))
+    # First-author DOI codes are matched twice (exactly, then lower-cased).
+    codes = _first_authors(spark, folder).select("doi_code").where("doi_code IS NOT NULL").distinct().checkpoint()
+    return linking.doi_case_mismatches(_article_citations(spark, folder), codes)
 
 
 def first_year_citations_by_year(spark: SparkSession, folder: str) -> DataFrame:

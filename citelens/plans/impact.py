@@ -78,8 +78,15 @@ def pseudo_h_summary(scores: DataFrame, k: float = TRIM_SDS) -> DataFrame:
 
 
 def impact_distribution(scores: DataFrame, bins: int = 100, k: float = TRIM_SDS) -> DataFrame:
-    """Histogram of the trimmed ``pseudo_h``."""
-    return equal_width_histogram(pseudo_h_trimmed(scores, k), "pseudo_h", bins)
+    """Histogram of the trimmed ``pseudo_h``.
+
+    The histogram reads its values twice (range, then bins) and the trim
+    reads the scores twice (spread, then rows); the trimmed values are
+    checkpointed once in between, so the scores are not recomputed four
+    more times.
+    """
+    trimmed = pseudo_h_trimmed(scores, k).select("pseudo_h").checkpoint()
+    return equal_width_histogram(trimmed, "pseudo_h", bins)
 
 
 def pseudo_h_approx_median(scores: DataFrame, relative_error: float = 0.001) -> DataFrame:
