@@ -83,11 +83,12 @@ def clean_citations(citations: DataFrame) -> DataFrame:
     ``arxiv_id`` lower-cased, ``doi`` as given, ``date`` parsed (time of day
     dropped); rows with a null date or null ``cit_day`` are removed, repeats
     stay, a null ``cit`` stays null. Date text that is not an ISO date
-    stops the job.
+    stops the job, on any row.
 
-    Rows without date text or offset are dropped on the raw columns (a
-    filter the Parquet scan can use), so the date is parsed and checked
-    once per kept row.
+    Each date is parsed once: rows with an offset parse (and check) it in
+    the projection; rows without one only have it checked in the filter
+    that drops them. Rows without date text are dropped on the raw column,
+    a filter the Parquet scan can use.
     """
     require_columns(citations, CITATIONS, "citations")
     text = F.col("date")
@@ -96,7 +97,8 @@ def clean_citations(citations: DataFrame) -> DataFrame:
         F.lit("citations: date is not an ISO date: '"), text,
         F.lit("' (arxiv_id "), F.coalesce(F.col("arxiv_id"), F.lit("null")), F.lit(")"),
     )
-    return citations.where(text.isNotNull() & F.col("cit_day").isNotNull()).select(
+    has_offset = F.col("cit_day").isNotNull()
+    return citations.where(text.isNotNull() & (has_offset | fail_if(parsed.isNull(), message, F.lit(False)))).select(
         F.lower("arxiv_id").alias("arxiv_id"),
         F.col("doi"),
         fail_if(parsed.isNull(), message, parsed).alias("date"),

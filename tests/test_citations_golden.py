@@ -150,6 +150,16 @@ def test_bad_citation_date_stops_the_job(inputs):
         cz.clean_citations(bad).collect()
 
 
+def test_bad_date_on_a_row_without_offset_stops_the_job(inputs):
+    articles, citations = inputs
+    # Made-up unparsable date on a row that is dropped for its null offset.
+    bad = citations.withColumn(
+        "date", F.when(F.col("cit_day").isNull(), F.lit("31/12/2013")).otherwise(F.col("date"))
+    )
+    with pytest.raises(PySparkException):
+        cz.clean_citations(bad).collect()
+
+
 def test_repeated_eligible_id_stops_the_job(inputs):
     articles, citations = inputs
     twice = articles.unionByName(articles.where(F.col("arxiv_id") == "d").withColumn("arxiv_id", F.lit("D")))
