@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from citelens.plans import citations as cz
+from citelens.session import path_exists
 from citelens.sources.sinks import write_parquet
 
 LEDGER_SCHEMA = StructType(
@@ -49,7 +50,7 @@ class CitationStore:
 
     def _ledger(self) -> list:
         path = f"{self.folder}/ledger"
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return []
         # One row per applied batch: small by construction.
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(path).orderBy("sequence").collect()
@@ -85,10 +86,3 @@ class CitationStore:
             summary = self.spark.createDataFrame([], cz.SUMMARY_SCHEMA)
         return cz.finish(cz.cohort_of(articles), summary)
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-

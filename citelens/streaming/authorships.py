@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citelens.plans.authors import analysis_columns
 from citelens.schemas import AUTHOR_COLUMNS
+from citelens.session import path_exists
 
 
 def authorship_dedup_stream(
@@ -51,5 +52,8 @@ def authorship_dedup_stream(
 
 
 def read_dedup_table(spark: SparkSession, output: str) -> DataFrame:
-    """The de-duplicated table as committed by the stream so far."""
+    """The de-duplicated table as committed by the stream so far (empty,
+    with the thirteen columns, before the first commit)."""
+    if not path_exists(spark, f"{output.rstrip('/')}/_spark_metadata"):
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in AUTHOR_COLUMNS.items()))
     return spark.read.parquet(output)

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citelens.plans import citations as cz
 from citelens.schemas import CITATIONS
+from citelens.session import path_exists
 from citelens.sources.sinks import write_parquet
 
 CITATIONS_DDL = ", ".join(f"{c} {t}" for c, t in CITATIONS.items())
@@ -82,7 +83,10 @@ def first_year_stream(
 def read_stream_totals(spark: SparkSession, articles: DataFrame, output: str) -> DataFrame:
     """The first-year table as of the last written micro-batch: each
     article's latest summary row, attached to the whole cohort."""
-    updates = spark.read.parquet(f"{output.rstrip('/')}/updates")
+    path = f"{output.rstrip('/')}/updates"
+    if not path_exists(spark, path):
+        return cz.finish(cz.cohort_of(articles), spark.createDataFrame([], cz.SUMMARY_SCHEMA))
+    updates = spark.read.parquet(path)
     columns = [c for c in updates.columns if c not in ("arxiv_id", "batch_id")]
     latest = updates.groupBy("arxiv_id").agg(
         F.max_by(F.struct(*columns), "batch_id").alias("s")

@@ -63,3 +63,17 @@ def test_dedup_stream_matches_batch(spark, small):
     authorship_dedup_stream(spark, inbox, checkpoint, output, raw.schema.toDDL()).awaitTermination()
     expected = sorted_rows(authors.clean_authorships(read_table(spark, small, "authorships")))
     assert sorted_rows(read_dedup_table(spark, output)) == expected
+
+
+def test_streams_before_any_input(spark, small):
+    import os
+
+    articles = read_table(spark, small, "articles")
+    work = new_work_path(spark, "test-empty")
+    inbox = f"{work}/inbox"
+    os.makedirs(inbox)
+    first_year_stream(spark, articles, inbox, f"{work}/c1", f"{work}/o1").awaitTermination()
+    totals = read_stream_totals(spark, articles, f"{work}/o1")
+    assert totals.count() == cz.cohort_of(articles).count()
+    assert totals.where("preprint_citations_1styear <> 0 OR postprint_citations_1styear <> 0").count() == 0
+    assert read_dedup_table(spark, f"{work}/o2").count() == 0
