@@ -92,3 +92,16 @@ def read_stream_totals(spark: SparkSession, articles: DataFrame, output: str) ->
         F.max_by(F.struct(*columns), "batch_id").alias("s")
     ).select("arxiv_id", "s.*")
     return cz.finish(cz.cohort_of(articles), latest)
+
+
+def write_stream_totals(
+    spark: SparkSession, articles: DataFrame, output: str, path: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """Write the first-year table as of the last micro-batch to ``path``
+    (one row per eligible article, ranked) and return the stored copy.
+
+    The update log stays as it is; run this whenever a resolved table is
+    needed, e.g. after each ``available_now`` run.
+    """
+    stored = write_parquet(cz.ranked(read_stream_totals(spark, articles, output)), path, mode)
+    return spark.read.parquet(stored)
