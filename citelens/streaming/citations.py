@@ -9,7 +9,11 @@ still count; no watermark drops anything). The state grows with the number
 of cited articles, not with the rows.
 
 The cohort (checked eligible articles) is written below ``<output>/cohort``
-once per start and joined from there.
+once per start and joined from there. Adaptive execution does not re-plan
+micro-batches, so an article holding a large share of one micro-batch's
+rows meets in one join task; ``files_per_batch`` bounds a micro-batch, and
+with it that task. The aggregate itself combines rows per article before
+its shuffle.
 
 Output: in update mode each micro-batch writes only the articles it
 changed, appended under ``<output>/updates`` and tagged with the batch id.
