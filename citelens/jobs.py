@@ -313,6 +313,10 @@ def doi_case_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return linking.doi_case_mismatches(_article_citations(spark, folder), codes)
 
 
+def collaboration_first_year_citations(spark: SparkSession, folder: str) -> DataFrame:
+    return linking.totals_by_collaboration(_article_citations(spark, folder), _clean_authors(spark, folder))
+
+
 def first_year_citations_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return citations.totals_by_publication_year(_article_citations(spark, folder))
 

@@ -138,3 +138,19 @@ def run_link_job(
     spark = first.sparkSession
     articles = spark.read.parquet(article_citations_path)
     return spark.read.parquet(write_parquet(link_authors(articles, first), out_path, mode))
+
+
+def totals_by_collaboration(article_citations: DataFrame, clean_authors: DataFrame) -> DataFrame:
+    """First-year totals per collaboration type: articles matched (exact
+    DOI) to author rows of that type, each article counted once per type.
+
+    Author rows are first reduced to distinct (DOI, type) pairs, so an
+    article's many author rows cost one shuffled record per type.
+    """
+    types = (
+        clean_authors.where(F.col("doi_code").isNotNull() & F.col("collaboration_type_no").isNotNull())
+        .select(F.col("doi_code").alias("doi"), "collaboration_type_no")
+        .distinct()
+    )
+    articles = article_citations.select("arxiv_id", "doi", "preprint_citations_1styear", "postprint_citations_1styear")
+    return totals_by(articles.join(types, "doi"), ["collaboration_type_no"])
