@@ -9,11 +9,14 @@ still count; no watermark drops anything). The state grows with the number
 of cited articles, not with the rows.
 
 The cohort (checked eligible articles) is written below ``<output>/cohort``
-once per start and joined from there. Adaptive execution does not re-plan
-micro-batches, so an article holding a large share of one micro-batch's
-rows meets in one join task; ``files_per_batch`` bounds a micro-batch, and
-with it that task. The aggregate itself combines rows per article before
-its shuffle.
+once per start and joined from there. Its stored size is measured: up to
+``broadcast_bytes`` it is broadcast, so each micro-batch is joined where it
+was read, and the aggregate combines an article's rows within each task
+before its shuffle; a hot article then costs one record per task. A larger
+cohort is joined by shuffling on ``arxiv_id``; adaptive execution does not
+re-plan micro-batches, so there an article holding a large share of one
+micro-batch's rows meets in one join task, and ``files_per_batch`` bounds a
+micro-batch, and with it that task.
 
 Output: in update mode each micro-batch writes only the articles it
 changed, appended under ``<output>/updates`` and tagged with the batch id.
@@ -32,11 +35,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citelens.plans import citations as cz
 from citelens.schemas import CITATIONS
-from citelens.session import path_exists
+from citelens.session import path_bytes, path_exists
 from citelens.sources.sinks import write_parquet
 
 CITATIONS_DDL = ", ".join(f"{c} {t}" for c, t in CITATIONS.items())
 
+# Largest stored cohort (compressed Parquet bytes) that is broadcast to the
+# stream's tasks: a few million articles' ids and dates, some hundreds of MB
+# once built into each executor's hash table.
+BROADCAST_BYTES = 64 * 1024**2
+
+
+def stored_cohort(
+    spark: SparkSession, articles: DataFrame, output: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> tuple[DataFrame, bool]:
+    """Write the checked cohort's join keys below ``<output>/cohort`` and
+    read them back, hinted for broadcast when the stored copy is at most
+    ``broadcast_bytes``; also return whether it was."""
+    stored = write_parquet(
+        cz.cohort_of(articles).select("arxiv_id", "preprint_date", "publication_date"),
+        f"{output.rstrip('/')}/cohort/{uuid.uuid4().hex}",
+    )
+    keys = spark.read.parquet(stored)
+    small = path_bytes(spark, stored) <= broadcast_bytes
+    return (F.broadcast(keys) if small else keys), small
+
 
 def first_year_stream(
     spark: SparkSession,
@@ -47,6 +70,7 @@ def first_year_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> StreamingQuery:
     """Start the stream over the citation files in ``source``.
 
@@ -60,11 +84,7 @@ def first_year_stream(
     # The checked cohort is written once per run and read back, so each
     # micro-batch joins a stored table instead of re-running the article
     # checks and grouping.
-    stored = write_parquet(
-        cz.cohort_of(articles).select("arxiv_id", "preprint_date", "publication_date"),
-        f"{output.rstrip('/')}/cohort/{uuid.uuid4().hex}",
-    )
-    keys = spark.read.parquet(stored)
+    keys, _ = stored_cohort(spark, articles, output, broadcast_bytes)
     days = (
         cz.clean_citations(stream)
         .join(keys, "arxiv_id")

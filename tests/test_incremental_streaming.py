@@ -77,3 +77,26 @@ def test_streams_before_any_input(spark, small):
     assert totals.count() == cz.cohort_of(articles).count()
     assert totals.where("preprint_citations_1styear <> 0 OR postprint_citations_1styear <> 0").count() == 0
     assert read_dedup_table(spark, f"{work}/o2").count() == 0
+
+
+def _join_of(query) -> str:
+    plan = query._jsq.explainInternal(False)
+    return "broadcast" if "BroadcastHashJoin" in plan else ("shuffle" if "SortMergeJoin" in plan else plan)
+
+
+def test_stream_broadcasts_only_a_small_cohort(spark, odd):
+    articles = read_table(spark, odd, "articles")
+    raw = read_raw(spark, odd, "citations")
+    expected = sorted_rows(cz.first_year_citations(articles, read_table(spark, odd, "citations")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for limit, join in [(64 * 1024**2, "broadcast"), (0, "shuffle")]:
+            work = new_work_path(spark, "test-stream-join")
+            inbox, checkpoint, output = f"{work}/inbox", f"{work}/checkpoint", f"{work}/output"
+            _arrive(raw, inbox)
+            query = first_year_stream(spark, articles, inbox, checkpoint, output, broadcast_bytes=limit)
+            query.awaitTermination()
+            assert _join_of(query) == join
+            assert sorted_rows(read_stream_totals(spark, articles, output)) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
