@@ -74,3 +74,15 @@ def test_expand_rows_splits_large_groups(spark):
     counts = {r["k"]: r["c"] for r in out.groupBy("k").count().withColumnRenamed("count", "c").collect()}
     assert counts == {"a": 7, "b": 2, "c": 1}
     assert set(out.columns) == {"k", "n"}
+
+
+def test_csv_inferred_types(spark):
+    from citelens.sources.csv import read_csv_inferred
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up impact rows with a null field and a quoted separator.
+    write_text(folder, "a.csv", 'pub_set_no1,p,mcs,label\n1,2.5,3,"a, b"\n2,,4,x\n')
+    df = read_csv_inferred(spark, folder, sampling_ratio=1.0)
+    assert dict(df.dtypes) == {"pub_set_no1": "int", "p": "double", "mcs": "int", "label": "string"}
+    rows = sorted(map(tuple, df.collect()))
+    assert rows == [(1, 2.5, 3, "a, b"), (2, None, 4, "x")]
