@@ -190,6 +190,10 @@ def author_breakdowns(spark: SparkSession, folder: str) -> DataFrame:
     return authors.author_breakdowns(_clean_authors(spark, folder))
 
 
+def first_author_breakdowns(spark: SparkSession, folder: str) -> DataFrame:
+    return authors.author_breakdowns(_first_authors(spark, folder))
+
+
 def first_authors(spark: SparkSession, folder: str) -> DataFrame:
     """The first-author table, written and returned as stored."""
     stored = authors.run_author_job(_authors(spark, folder), new_work_path(spark, "author-job"), ("first_authors",))
@@ -302,6 +306,10 @@ def country_first_year_citations(spark: SparkSession, folder: str) -> DataFrame:
     return linking.totals_by(_first_author_link(spark, folder), ["country"])
 
 
+def country_normalized_first_year_citations(spark: SparkSession, folder: str) -> DataFrame:
+    return linking.totals_by_folded_country(_first_author_link(spark, folder))
+
+
 def last_author_citations(spark: SparkSession, folder: str) -> DataFrame:
     last = authors.last_authors(_clean_authors(spark, folder))
     return linking.link_authors(_article_citations(spark, folder), last, extra=["author_seq"])

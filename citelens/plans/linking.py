@@ -154,3 +154,16 @@ def totals_by_collaboration(article_citations: DataFrame, clean_authors: DataFra
     )
     articles = article_citations.select("arxiv_id", "doi", "preprint_citations_1styear", "postprint_citations_1styear")
     return totals_by(articles.join(types, "doi"), ["collaboration_type_no"])
+
+
+def folded_name(column: str) -> Column:
+    """A name with case and surrounding spaces folded away; empty is null."""
+    return F.nullif(F.lower(F.trim(F.col(column))), F.lit(""))
+
+
+def totals_by_folded_country(link: DataFrame) -> DataFrame:
+    """:func:`totals_by` country after folding case and surrounding spaces,
+    so ``UK``, ``uk`` and `` UK `` are one country (named in lower case); a
+    name that is empty after trimming counts as no country. Spelling
+    variants such as ``UK`` and ``United Kingdom`` stay apart."""
+    return totals_by(link.withColumn("country", folded_name("country")), ["country"])

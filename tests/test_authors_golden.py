@@ -109,3 +109,22 @@ def test_link_fans_out_and_keeps_unmatched(spark, tagged):
     head = linking.head_ranked(link, 3).collect()
     assert [r["rank"] for r in head] == [1, 2, 3]
     assert [r["organization_enhanced_id"] for r in head[:2]] == [11, 12]
+
+
+def test_folded_country_totals(spark):
+    # Made-up link rows: one article seen under two spellings of one country.
+    link = frame(
+        spark,
+        """
+arxiv_id,country,preprint_citations_1styear,postprint_citations_1styear
+a,UK,1,2
+a, uk ,1,2
+b,Uk,3,4
+c,United Kingdom,5,6
+d,  ,7,8
+e,,9,10
+""",
+        "preprint_citations_1styear bigint, postprint_citations_1styear bigint",
+    )
+    got = sorted(map(tuple, linking.totals_by_folded_country(link).collect()))
+    assert got == [("uk", 2, 4, 6), ("united kingdom", 1, 5, 6)]
