@@ -315,6 +315,12 @@ def last_author_citations(spark: SparkSession, folder: str) -> DataFrame:
     return linking.link_authors(_article_citations(spark, folder), last, extra=["author_seq"])
 
 
+def last_author_institution_first_year_citations(spark: SparkSession, folder: str) -> DataFrame:
+    last = authors.last_authors(_clean_authors(spark, folder))
+    link = linking.link_authors(_article_citations(spark, folder), last)
+    return linking.totals_by(link, ["institution", "organization_enhanced_id"])
+
+
 def doi_case_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     # First-author DOI codes are matched twice (exactly, then lower-cased).
     codes = _first_authors(spark, folder).select("doi_code").where("doi_code IS NOT NULL").distinct().checkpoint()
