@@ -65,13 +65,22 @@ class CitationStore:
             return None
         return self.spark.read.parquet(ledger[-1]["state"])
 
-    def apply(self, articles: DataFrame, batch: DataFrame, batch_id: str) -> bool:
-        """Merge one batch of raw citation rows; False if it was applied before."""
+    def apply(
+        self, articles: DataFrame, batch: DataFrame, batch_id: str, cohort: DataFrame | None = None
+    ) -> bool:
+        """Merge one batch of raw citation rows; False if it was applied before.
+
+        ``cohort`` may give the checked cohort's ``arxiv_id``,
+        ``preprint_date`` and ``publication_date`` (as stored once by a
+        caller that applies many batches); by default it is derived from
+        ``articles``.
+        """
         ledger = self._ledger()
         if any(row["batch_id"] == batch_id for row in ledger):
             return False
-        cohort, clean = cz.prepared(articles, batch)
-        incoming = cz.window_summary(cz.cohort_days(cohort, clean))
+        if cohort is None:
+            cohort = cz.cohort_of(articles)
+        incoming = cz.window_summary(cz.cohort_days(cohort, cz.clean_citations(batch)))
         current = self.summary()
         merged = incoming if current is None else cz.merge_summaries(current, incoming)
         state = write_parquet(merged, f"{self.folder}/state/{uuid.uuid4().hex}")

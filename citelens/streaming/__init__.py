@@ -6,11 +6,17 @@ be stopped and restarted from it without losing or repeating rows.
 """
 
 from citelens.streaming.authorships import authorship_dedup_stream, read_dedup_table
-from citelens.streaming.citations import first_year_stream, read_stream_totals, write_stream_totals
+from citelens.streaming.citations import (
+    first_year_stream,
+    first_year_stream_to_store,
+    read_stream_totals,
+    write_stream_totals,
+)
 
 __all__ = [
     "authorship_dedup_stream",
     "first_year_stream",
+    "first_year_stream_to_store",
     "read_dedup_table",
     "read_stream_totals",
     "write_stream_totals",

@@ -16,7 +16,9 @@ before its shuffle; a hot article then costs one record per task. A larger
 cohort is joined by shuffling on ``arxiv_id``; adaptive execution does not
 re-plan micro-batches, so there an article holding a large share of one
 micro-batch's rows meets in one join task, and ``files_per_batch`` bounds a
-micro-batch, and with it that task.
+micro-batch, and with it that task. :func:`first_year_stream_to_store`
+avoids that bound for large cohorts by merging each micro-batch into a
+citation store with the batch plan.
 
 Output: in update mode each micro-batch writes only the articles it
 changed, appended under ``<output>/updates`` and tagged with the batch id.
@@ -34,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citelens.plans import citations as cz
+from citelens.plans.incremental import CitationStore
 from citelens.schemas import CITATIONS
 from citelens.session import path_bytes, path_exists
 from citelens.sources.sinks import write_parquet
@@ -104,6 +107,45 @@ def first_year_stream(
     return writer.start()
 
 
+def first_year_stream_to_store(
+    spark: SparkSession,
+    articles: DataFrame,
+    source: str,
+    checkpoint: str,
+    store_folder: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start the stream over ``source``, merging each micro-batch into a
+    :class:`~citelens.plans.incremental.CitationStore` at ``store_folder``.
+
+    For cohorts too large to broadcast. Each micro-batch runs the batch
+    plan: its rows are collapsed per article day before they are shuffled,
+    so a hot article costs at most its distinct citation days whatever the
+    micro-batch size, and the merge is a full outer join of two tables with
+    one row per article. The micro-batch id is the store's batch id, so a
+    micro-batch re-run after a failure is skipped. Each merge rewrites the
+    summary; read the table with ``CitationStore(spark, store_folder).table``.
+    """
+    reader = spark.readStream.schema(CITATIONS_DDL)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source)
+    store = CitationStore(spark, store_folder)
+    keys, _ = stored_cohort(spark, articles, store_folder, broadcast_bytes=-1)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        store.apply(articles, batch, f"micro-batch-{batch_id}", cohort=keys)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def read_stream_totals(spark: SparkSession, articles: DataFrame, output: str) -> DataFrame:
     """The first-year table as of the last written micro-batch: each
     article's latest summary row, attached to the whole cohort."""

@@ -100,3 +100,22 @@ def test_stream_broadcasts_only_a_small_cohort(spark, odd):
             assert sorted_rows(read_stream_totals(spark, articles, output)) == expected
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_stream_to_store_matches_batch_and_skips_replays(spark, odd):
+    from citelens.streaming import first_year_stream_to_store
+
+    articles = read_table(spark, odd, "articles")
+    raw = read_raw(spark, odd, "citations")
+    work = new_work_path(spark, "test-stream-store")
+    inbox, checkpoint, folder = f"{work}/inbox", f"{work}/checkpoint", f"{work}/store"
+    late_first = F.col("date") > "2015"
+    _arrive(raw.where(late_first), inbox)
+    first_year_stream_to_store(spark, articles, inbox, checkpoint, folder).awaitTermination()
+    _arrive(raw.where(~late_first | F.col("date").isNull()), inbox)
+    first_year_stream_to_store(spark, articles, inbox, checkpoint, folder, files_per_batch=1).awaitTermination()
+    first_year_stream_to_store(spark, articles, inbox, checkpoint, folder).awaitTermination()
+    store = CitationStore(spark, folder)
+    assert store.applied() == ["micro-batch-0", "micro-batch-1"]
+    expected = sorted_rows(cz.first_year_citations(articles, read_table(spark, odd, "citations")))
+    assert sorted_rows(store.table(articles)) == expected
