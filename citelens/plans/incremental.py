@@ -60,7 +60,9 @@ class CitationStore:
         return [row["batch_id"] for row in self._ledger()]
 
     def summary(self) -> DataFrame | None:
-        ledger = self._ledger()
+        return self._summary_of(self._ledger())
+
+    def _summary_of(self, ledger: list) -> DataFrame | None:
         if not ledger:
             return None
         return self.spark.read.parquet(ledger[-1]["state"])
@@ -81,7 +83,7 @@ class CitationStore:
         if cohort is None:
             cohort = cz.cohort_of(articles)
         incoming = cz.window_summary(cz.cohort_days(cohort, cz.clean_citations(batch)))
-        current = self.summary()
+        current = self._summary_of(ledger)
         merged = incoming if current is None else cz.merge_summaries(current, incoming)
         state = write_parquet(merged, f"{self.folder}/state/{uuid.uuid4().hex}")
         entry = self.spark.createDataFrame([(len(ledger) + 1, batch_id, state)], LEDGER_SCHEMA)
