@@ -44,7 +44,8 @@ def brute_force(articles: pd.DataFrame, citations: pd.DataFrame) -> dict:
     return out
 
 
-def test_hot_article_matches_brute_force(spark):
+def hot_inputs(spark):
+    """Articles and citation rows, pandas and Spark, with one hot article."""
     rng = np.random.default_rng(11)
     # Invented articles: one hot, many ordinary.
     ids = ["hot"] + [f"a{i}" for i in range(60)]
@@ -76,6 +77,11 @@ def test_hot_article_matches_brute_force(spark):
          for r in citations.itertuples()],
         "arxiv_id string, doi string, date string, cit_day bigint, cit bigint",
     )
+    return articles, citations, a, c
+
+
+def test_hot_article_matches_brute_force(spark):
+    articles, citations, a, c = hot_inputs(spark)
     got = {r["arxiv_id"]: (r["doi"], r["postprint_citations_1styear"], r["preprint_citations_1styear"])
            for r in cz.first_year_citations(a, c).collect()}
     assert got == brute_force(articles, citations)
@@ -91,3 +97,27 @@ def test_hot_duplicate_group_is_expanded_in_full(spark):
     counts = {(r["k"], r["v"]): r["count"] for r in copies.groupBy("k", "v").count().collect()}
     assert counts == {("hot", 1): 250_000, ("cold", 1): 4}
     assert copies.where("k = 'hot'").select("copies").distinct().collect()[0][0] == 250_000
+
+
+def test_hot_article_streams_match_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from citelens.plans.incremental import CitationStore
+    from citelens.session import new_work_path
+    from citelens.streaming import first_year_stream, first_year_stream_to_store, read_stream_totals
+
+    articles, citations, a, c = hot_inputs(spark)
+    want = brute_force(articles, citations)
+    work = new_work_path(spark, "test-hot-stream")
+    inbox = f"{work}/inbox"
+    part = F.pmod(F.xxhash64("date", "cit_day", "doi", "cit"), F.lit(3))
+    for i in range(3):
+        c.where(part == i).coalesce(1).write.mode("append").parquet(inbox)
+
+    def rows(df):
+        return {r["arxiv_id"]: (r["doi"], r["postprint_citations_1styear"], r["preprint_citations_1styear"]) for r in df.collect()}
+
+    first_year_stream_to_store(spark, a, inbox, f"{work}/c1", f"{work}/store", files_per_batch=1).awaitTermination()
+    assert rows(CitationStore(spark, f"{work}/store").table(a)) == want
+    first_year_stream(spark, a, inbox, f"{work}/c2", f"{work}/out", files_per_batch=1).awaitTermination()
+    assert rows(read_stream_totals(spark, a, f"{work}/out")) == want
