@@ -24,7 +24,8 @@ def test_first_year_scans_each_table_once(spark, small):
 @pytest.mark.parametrize(
     "name",
     ["first_year_citations_window_overlap", "citation_coverage", "author_breakdowns", "first_author_impact_citations",
-     "repeated_citation_days", "impact_distribution_full", "citations_duplicate_rows"],
+     "repeated_citation_days", "impact_distribution_full", "citations_duplicate_rows", "first_author_breakdowns",
+     "country_normalized_first_year_citations", "last_author_institution_first_year_citations"],
 )
 def test_no_python_in_plans(spark, small, name):
     df = getattr(jobs, name)(spark, small)
@@ -61,3 +62,14 @@ def test_cluster_conf_sizes_partitions():
     assert int(conf["spark.sql.shuffle.partitions"]) == 100_000
     assert cluster_conf(10 * 1024**3)["spark.sql.shuffle.partitions"] == "40"
     assert conf["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_library_defines_no_python_udfs():
+    import pathlib
+
+    import citelens
+
+    root = pathlib.Path(citelens.__file__).parent
+    for path in root.rglob("*.py"):
+        text = path.read_text()
+        assert "udf(" not in text and "mapInPandas" not in text and "applyInPandas" not in text, path
