@@ -45,14 +45,11 @@ def spread(scores: DataFrame, k: float = TRIM_SDS) -> DataFrame:
 
 
 def pseudo_h_trimmed(scores: DataFrame, k: float = TRIM_SDS) -> DataFrame:
-    """Rows with non-null ``pseudo_h <= threshold``; the one-row threshold
-    is the only broadcast."""
-    limit = spread(scores, k).select("threshold")
-    return (
-        scores.crossJoin(F.broadcast(limit))
-        .where(F.col("pseudo_h") <= F.col("threshold"))
-        .select("cluster_id", "p", "mcs", "pseudo_h")
-    )
+    """Rows with non-null ``pseudo_h <= threshold``. The threshold is a
+    scalar subquery: computed once by a partial aggregate and compared in
+    the scan of the scores, with no join."""
+    threshold = spread(scores, k).select("threshold").scalar()
+    return scores.where(F.col("pseudo_h") <= threshold).select("cluster_id", "p", "mcs", "pseudo_h")
 
 
 def pseudo_h_summary(scores: DataFrame, k: float = TRIM_SDS) -> DataFrame:
@@ -64,16 +61,14 @@ def pseudo_h_summary(scores: DataFrame, k: float = TRIM_SDS) -> DataFrame:
     """
     _, median = exact_median(scores, "pseudo_h")
     stats = spread(scores, k)
-    kept = (
-        scores.crossJoin(F.broadcast(stats.select("threshold")))
-        .agg(F.count(F.when(F.col("pseudo_h") <= F.col("threshold"), 1)).alias("kept"))
-    )
-    return stats.crossJoin(kept).select(
+    threshold = stats.select("threshold").scalar()
+    kept = scores.agg(F.count(F.when(F.col("pseudo_h") <= threshold, 1)).alias("kept"))
+    return stats.select(
         "n",
         F.lit(median).cast("double").alias("median"),
         "stddev",
         "threshold",
-        "kept",
+        kept.scalar().alias("kept"),
     )
 
 
