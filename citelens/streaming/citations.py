@@ -124,8 +124,10 @@ def first_year_stream_to_store(
     plan: its rows are collapsed per article day before they are shuffled,
     so a hot article costs at most its distinct citation days whatever the
     micro-batch size, and the merge is a full outer join of two tables with
-    one row per article. The micro-batch id is the store's batch id, so a
-    micro-batch re-run after a failure is skipped. Each merge rewrites the
+    one row per article. The checkpoint folder and micro-batch id together
+    are the store's batch id, so a micro-batch re-run after a failure is
+    skipped, while a stream started with a new checkpoint over the same
+    store is not mistaken for the old one. Each merge rewrites the
     summary; read the table with ``CitationStore(spark, store_folder).table``.
     """
     reader = spark.readStream.schema(CITATIONS_DDL)
@@ -136,7 +138,7 @@ def first_year_stream_to_store(
     keys, _ = stored_cohort(spark, articles, store_folder, broadcast_bytes=-1)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        store.apply(articles, batch, f"micro-batch-{batch_id}", cohort=keys)
+        store.apply(articles, batch, f"{checkpoint.rstrip('/')}#{batch_id}", cohort=keys)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
     if available_now:

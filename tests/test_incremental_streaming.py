@@ -116,6 +116,6 @@ def test_stream_to_store_matches_batch_and_skips_replays(spark, odd):
     first_year_stream_to_store(spark, articles, inbox, checkpoint, folder, files_per_batch=1).awaitTermination()
     first_year_stream_to_store(spark, articles, inbox, checkpoint, folder).awaitTermination()
     store = CitationStore(spark, folder)
-    assert store.applied() == ["micro-batch-0", "micro-batch-1"]
+    assert store.applied() == [f"{checkpoint}#0", f"{checkpoint}#1"]
     expected = sorted_rows(cz.first_year_citations(articles, read_table(spark, odd, "citations")))
     assert sorted_rows(store.table(articles)) == expected
