@@ -127,7 +127,9 @@ def first_year_stream_to_store(
     one row per article. The checkpoint folder and micro-batch id together
     are the store's batch id, so a micro-batch re-run after a failure is
     skipped, while a stream started with a new checkpoint over the same
-    store is not mistaken for the old one. Each merge rewrites the
+    store is not mistaken for the old one. A new checkpoint reads the
+    source folder from its start, so give it only files the store has not
+    merged yet. Each merge rewrites the
     summary; read the table with ``CitationStore(spark, store_folder).table``.
     """
     reader = spark.readStream.schema(CITATIONS_DDL)
