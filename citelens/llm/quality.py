@@ -132,7 +132,7 @@ def judged(measured: DataFrame, width: float = BAND_WIDTH, group: str = "lang")
     for m in FERTILITY:
         low, mid, high = (F.col(f"_{m}")[i] for i in range(3))
         spread = F.greatest(high - low, F.abs(mid) * LEAST_SPREAD, F.lit(LEAST_SPREAD))
-        short = F.sqrt(F.greatest(F.lit(1.0), F.col("_typical") / F.col("n_tokens")))
+        short = F.sqrt(F.greatest(F.lit(1.0), F.col("_typical") / F.greatest(F.col("n_tokens"), F.lit(1))))
         within = F.col(m).between(low - width * spread * short, high + width * spread * short)
         inside = inside & F.coalesce(within, F.lit(True))
     return rows.select(
