@@ -9,13 +9,14 @@ their rank among pieces of their length.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +30,18 @@ END_OF_DOCUMENT = 1
 ROWS_PER_RANKING = 200_000
 SEAT = T.StructType().add("sequence_id", T.LongType()).add("offset", T.LongType())
 
-# How this vocabulary splits lower-case text into words; white space is dropped.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+
+
+def latin(kind: str) -> str:
+    """The Latin-1 characters of a Unicode category, for a character class."""
+    return re.escape("".join(c for c in map(chr, range(256)) if unicodedata.category(c).startswith(kind)))
+
+
+# How this vocabulary splits lower-case Latin-1 text into words; white space is dropped.
+SPACE = re.escape("".join(c for c in map(chr, range(256)) if c in "\t\n\v\f\r\x85" or unicodedata.category(c) == "Zs"))
+WORDS = re.compile(
+    f"'s|'t|'re|'ve|'m|'ll|'d|[{latin('L')}]+|[{latin('N')}]|[^{SPACE}{latin('L')}{latin('N')}]+"
+)
 
 
 class WordEncoder:
@@ -54,7 +65,8 @@ class WordEncoder:
         self.cache = WordCache(self.encode_words)
 
     def encode_text(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        encoding = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]  # without offsets
+        return np.array(encoding.ids, dtype="<u4").tobytes()
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         packed = self.encode_text(" ".join(words))
