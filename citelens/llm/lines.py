@@ -21,6 +21,7 @@ from citelens.llm.storage import stored
 
 MAX_EDITS = 1
 MIN_CHARS = 24
+LETTERS = "etaoin"  # frequent ones, for a first comparison of two lines
 
 
 def segments(line: Column, size: Column, edits: int) -> Column:
@@ -46,6 +47,25 @@ def segments(line: Column, size: Column, edits: int) -> Column:
     return F.array(*found)
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of ``LETTERS`` occurs, ten bits each, at most 1023."""
+    packed = F.lit(0).cast("long")
+    for i, letter in enumerate(LETTERS):
+        n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        packed = packed.bitwiseOR(F.shiftleft(F.least(n, F.lit(1023)).cast("long"), 10 * i))
+    return packed
+
+
+def counts_allow(a: Column, b: Column, edits: int) -> Column:
+    """Whether letter counts differ by no more than that many edits can make
+    them: each changes two counts by one at most."""
+    difference = F.lit(0).cast("long")
+    for i in range(len(LETTERS)):
+        x, y = (F.shiftright(c, 10 * i).bitwiseAND(F.lit(1023).cast("long")) for c in (a, b))
+        difference = difference + F.abs(x - y)
+    return difference <= 2 * edits
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether the edit distance of two texts is at most ``edits``."""
     width, all_bits = 2 * edits + 1, (1 << (2 * edits + 1)) - 1
@@ -86,11 +106,12 @@ def lines_to_keep(docs: DataFrame, key: str, text: str, edits: int, min_chars: i
     size = F.char_length("line")
     places = (
         rows.where(size >= min_chars)
-        .select("id", F.explode(segments(F.col("line"), size, edits)).alias("s"))
-        .select("s.place", "s.own", "id").distinct()
+        .select("id", letter_counts(F.col("line")).alias("letters"), F.explode(segments(F.col("line"), size, edits)).alias("s"))
+        .select("s.place", "s.own", "id", "letters").distinct()
     )
-    own = places.where("own").select("place", F.col("id").alias("a"))
-    pairs = own.join(places.select("place", F.col("id").alias("b")), "place").where("a != b")
+    own = places.where("own").select("place", F.col("id").alias("a"), F.col("letters").alias("letters_a"))
+    met = places.select("place", F.col("id").alias("b"), F.col("letters").alias("letters_b"))
+    pairs = own.join(met, "place").where((F.col("a") != F.col("b")) & counts_allow(F.col("letters_a"), F.col("letters_b"), edits))
     order = F.struct("key", "at", "id")
     first = firsts.groupBy("id").agg(F.min(order).alias("first"))
     pairs = (
