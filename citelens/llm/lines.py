@@ -5,7 +5,7 @@ more than the edits allowed: two lines within that distance share at least
 one whole segment, at nearly the same place. Segments of each line are
 indexed by length, place and content, every line looks up its substrings that
 could match a segment of an equally long or shorter line, and only lines that
-meet there are compared.
+meet there, with letter counts that the edits allow, are compared.
 
 The comparison is a banded, bit-parallel edit distance. For every character
 of the first line it keeps, per number of edits, one bit for each diagonal of
@@ -106,7 +106,8 @@ def lines_to_keep(docs: DataFrame, key: str, text: str, edits: int, min_chars: i
     size = F.char_length("line")
     places = (
         rows.where(size >= min_chars)
-        .select("id", letter_counts(F.col("line")).alias("letters"), F.explode(segments(F.col("line"), size, edits)).alias("s"))
+        .withColumn("letters", letter_counts(F.col("line")))  # before the explosion, so once a line
+        .select("id", "letters", F.explode(segments(F.col("line"), size, edits)).alias("s"))
         .select("s.place", "s.own", "id", "letters").distinct()
     )
     own = places.where("own").select("place", F.col("id").alias("a"), F.col("letters").alias("letters_a"))
