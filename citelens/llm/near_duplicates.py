@@ -110,7 +110,6 @@ def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Pairs ``a, b`` of ids that meet in a node, from all runs."""
     runs = min(HASHES, max(1, ceil(log(1 - recall) / log(1 - similarity))))
     doubtful = similarity - 4 * (similarity * (1 - similarity) / HASHES) ** 0.5
-    certain = (1 + similarity) / 2
     value = lambda i: F.substring(F.col("least"), i * 8 + 1, F.lit(8))
     # One byte of each smallest value is enough to compare two sets roughly.
     sketch = F.concat(*[F.substring("least", i * 8 + 5, 1) for i in range(HASHES)])
@@ -123,7 +122,7 @@ def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
         met = rows.join(nodes, "node")
         few = met.where(F.col("n") <= NODE_ROWS)
         side = lambda c: few.select("node", F.col("id").alias(c), F.col("sketch").alias(f"sketch_{c}"))
-        found.append(alike(side("a").join(side("b"), "node").where("a < b"), doubtful).select("a", "b"))
+        found.append(stored(alike(side("a").join(side("b"), "node").where("a < b"), doubtful).select("a", "b"), "pairs"))
         large = nodes.where(F.col("n") > NODE_ROWS)
         if large.isEmpty():
             break
@@ -133,7 +132,7 @@ def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
         stars = many.select("node", F.col("id").alias("b"), F.col("sketch").alias("sketch_b")).join(leaders, "node").where("a != b")
         stars = stored(alike(stars, doubtful), "stars")
         found.append(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-        settled = stars.where(F.col("agree") >= certain).select("node", F.col("b").alias("id"))
+        settled = stars.where(F.col("agree") >= similarity).select("node", F.col("b").alias("id"))
         rows = (
             many.join(settled, ["node", "id"], "left_anti").join(sets.select("id", "least"), "id")
             .select("id", "sketch", "run", F.xxhash64("node", value((F.col("run") + level * runs) % HASHES)).alias("node"))
