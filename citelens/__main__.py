@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--overwrite", action="store_true", help="replace an existing output")
+    parser.add_argument("--work-dir", help="shared folder for stored tables (spark.checkpoint.dir)")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -49,7 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     from citelens.session import build_session
     from citelens.sources.sinks import write_csv, write_parquet
 
-    spark = build_session(args.master, f"citelens-{args.report}")
+    conf = {"spark.checkpoint.dir": args.work_dir} if args.work_dir else None
+    spark = build_session(args.master, f"citelens-{args.report}", conf)
     result = available[args.report](spark, args.folder)
     mode = "overwrite" if args.overwrite else "errorifexists"
     (write_csv if args.format == "csv" else write_parquet)(result, args.output, mode)

@@ -13,8 +13,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of copies one task writes out for one group; bigger groups
-# are cut into pieces of this size and the pieces spread over tasks.
+from citelens.operators.joins import spread_join
+
+# Groups are cut into pieces of this many copies, and the pieces spread over tasks.
 EXPANSION_PIECE = 100_000
 
 
@@ -52,28 +53,23 @@ def expand_rows(
 ) -> DataFrame:
     """Repeat each row ``count_column`` times, keeping the column.
 
-    Rows with up to ``piece`` copies expand where they are. Larger ones are
-    first cut into pieces of ``piece`` copies; the pieces are spread over
-    the shuffle partitions (a fixed count, which adaptive execution keeps)
-    and expanded there, so a group holding a third of all rows is written
-    by many tasks.
+    Each row is first cut into pieces of ``piece`` copies; the pieces are
+    spread over the shuffle partitions (a fixed count, which adaptive
+    execution keeps) and expanded there, so a group holding a third of all
+    rows is written by many tasks.
     """
     n = F.col(count_column)
-    small = df.where(n <= piece).select(
-        "*", F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_copy")
-    )
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = (
-        df.where(n > piece)
+        df.where(n > 0)
         .select("*", F.explode(F.sequence(F.lit(0), ((n - 1) / piece).cast("bigint"))).alias("_piece"))
         .repartition(partitions, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns], F.col("_piece")))
     )
     size = F.least(F.lit(piece), n - F.col("_piece") * piece).cast("int")
-    large = pieces.select(
+    return pieces.select(
         *[F.col(f"`{c}`") for c in df.columns],
         F.explode(F.array_repeat(F.lit(0), size)).alias("_copy"),
-    )
-    return small.unionByName(large).drop("_copy")
+    ).drop("_copy")
 
 
 def repeated_keys(
@@ -86,8 +82,8 @@ def repeated_keys(
     ``keys`` are column names, or a mapping of helper names to key
     expressions (for keys such as ``lower(arxiv_id)``). Null keys form one
     group. Key counts come from a partial aggregate; the rows are matched
-    back to the repeated keys with a null-safe equi-join, where adaptive
-    execution splits the partition of a hot key across tasks.
+    back to the repeated keys with a join that deals the rows of each key
+    over several tasks.
     """
     if not isinstance(keys, Mapping):
         keys = {k: F.col(f"`{k}`") for k in keys}
@@ -97,9 +93,7 @@ def repeated_keys(
         keyed.groupBy(*names)
         .agg(F.count("*").alias(count_column))
         .where(F.col(count_column) > 1)
-        .select(*[F.col(n).alias(f"{n}_r") for n in names], count_column)
     )
-    condition = [F.col(n).eqNullSafe(F.col(f"{n}_r")) for n in names]
-    return keyed.join(counts, condition, "inner").select(
+    return spread_join(keyed, counts, {n: n for n in names}).select(
         *[F.col(f"`{c}`") for c in df.columns], F.col(count_column)
     )

@@ -4,10 +4,9 @@ An exact median needs the value at one or two ranks. Instead of sorting
 the whole column into one task, :func:`value_at_rank` narrows a value
 range: each pass counts the values per equal-width bucket of the current
 range with a partial aggregate (at most ``buckets`` rows leave the tasks),
-keeps the bucket that holds the rank, and stops once the range holds at
-most ``in_task_limit`` values, which are then sorted in one task. Each pass
-strictly shrinks the range, so the loop ends; on typical data it takes one
-to three passes.
+keeps the bucket that holds the rank, and stops when the rank is the smallest
+or the largest value of its bucket. Each pass strictly shrinks the range, so
+the loop ends, and no task ever holds more than the buckets.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-IN_TASK_LIMIT = 1_000_000
 BUCKETS = 4096
 
 
@@ -27,17 +25,15 @@ def _values(df: DataFrame, column: str) -> DataFrame:
 def value_at_rank(
     values: DataFrame,
     rank: int,
-    n: int,
     lo: float,
     hi: float,
-    in_task_limit: int = IN_TASK_LIMIT,
     buckets: int = BUCKETS,
 ) -> float:
-    """The ``rank``-th smallest (0-based) of the ``n`` values of column
+    """The ``rank``-th smallest (0-based) of the values of column
     ``x`` in ``values``, all of which lie in ``[lo, hi]``."""
-    below, inside = 0, n
+    below = 0
     x = F.col("x")
-    while inside > in_task_limit and lo < hi:
+    while lo < hi:
         bucket = F.least(
             F.floor((x - F.lit(lo)) / F.lit(hi - lo) * buckets), F.lit(buckets - 1)
         ).cast("int")
@@ -57,19 +53,13 @@ def value_at_rank(
             return row["mn"]
         if rank == seen + row["c"] - 1:
             return row["mx"]
-        lo, hi, below, inside = row["mn"], row["mx"], seen, row["c"]
-    if lo == hi:
-        return lo
-    picked = values.where(x.between(lo, hi)).agg(
-        F.element_at(F.sort_array(F.collect_list("x")), rank - below + 1).alias("v")
-    )
-    return picked.first()["v"]
+        lo, hi, below = row["mn"], row["mx"], seen
+    return lo
 
 
 def exact_median(
     df: DataFrame,
     column: str,
-    in_task_limit: int = IN_TASK_LIMIT,
     buckets: int = BUCKETS,
 ) -> tuple[int, float | None]:
     """``(n, median)`` of the non-null, non-NaN values; the median is the
@@ -80,17 +70,9 @@ def exact_median(
     if n == 0:
         return 0, None
     low_rank, high_rank = (n - 1) // 2, n // 2
-    args = (n, row["lo"], row["hi"], in_task_limit, buckets)
-    if n <= in_task_limit:
-        both = values.agg(
-            F.sort_array(F.collect_list("x")).alias("s")
-        ).select(
-            F.element_at("s", low_rank + 1).alias("a"), F.element_at("s", high_rank + 1).alias("b")
-        ).first()
-        a, b = both["a"], both["b"]
-    else:
-        a = value_at_rank(values, low_rank, *args)
-        b = a if high_rank == low_rank else value_at_rank(values, high_rank, *args)
+    args = (row["lo"], row["hi"], buckets)
+    a = value_at_rank(values, low_rank, *args)
+    b = a if high_rank == low_rank else value_at_rank(values, high_rank, *args)
     return n, (a + b) / 2
 
 

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from citelens.functions.checks import fail_if, require_columns
 from citelens.functions.dates import iso_date
 from citelens.operators.histogram import equal_width_histogram
+from citelens.operators.joins import spread_join
 from citelens.schemas import ARTICLE_CITATION_COLUMNS, ARTICLES, CITATIONS
 
 WINDOW_DAYS = 365
@@ -131,8 +132,8 @@ def one_row_per_article(cohort: DataFrame, columns: list[str]) -> DataFrame:
     """The cohort keyed by ``arxiv_id``, stopping the job if an id repeats.
 
     The grouping is the shuffle the joins by article need anyway, so the
-    check adds no pass; it sits in every carried value, where no later
-    step can prune it.
+    check adds no pass; as a filter on the grouped count it sees every id,
+    whichever way the result is joined.
     """
     grouped = cohort.groupBy("arxiv_id").agg(
         F.count(F.lit(1)).alias("_rows"), *[F.first(c).alias(c) for c in columns]
@@ -141,8 +142,7 @@ def one_row_per_article(cohort: DataFrame, columns: list[str]) -> DataFrame:
         F.lit("eligible articles: arxiv_id '"), F.col("arxiv_id"),
         F.lit("' occurs "), F.col("_rows").cast("string"), F.lit(" times after lower-casing"),
     )
-    repeated = F.col("_rows") > 1
-    return grouped.select("arxiv_id", *[fail_if(repeated, message, F.col(c)).alias(c) for c in columns])
+    return grouped.where(fail_if(F.col("_rows") > 1, message, F.lit(True))).select("arxiv_id", *columns)
 
 
 def article_days(clean: DataFrame) -> DataFrame:
@@ -371,14 +371,13 @@ def citation_timeline(articles: DataFrame, citations: DataFrame) -> DataFrame:
     its offset from posting (``cit_day`` as given) and from publication,
     ordered by article and date.
 
-    The rows are not collapsed here, so a hot article's rows meet in one
-    join partition; adaptive execution splits such partitions, and the
-    final range sort spreads the article over tasks by date.
+    The rows are not collapsed here, so the join deals each article's rows
+    over several tasks, and the final range sort spreads them by date.
     """
     cohort, clean = prepared(articles, citations)
     keys = cohort.select("arxiv_id", "preprint_date", "publication_date")
     return (
-        clean.join(keys, "arxiv_id")
+        spread_join(clean, keys, {"arxiv_id": "arxiv_id"})
         .select(
             "arxiv_id",
             "doi",

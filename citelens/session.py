@@ -58,7 +58,6 @@ def new_work_path(spark: SparkSession, label: str) -> str:
 def cluster_conf(
     input_bytes: int,
     partition_bytes: int = 256 * 1024**2,
-    max_partitions: int = 100_000,
 ) -> dict[str, str]:
     """Settings sized for ``input_bytes`` of input on a cluster.
 
@@ -68,7 +67,7 @@ def cluster_conf(
     and splits skewed join partitions above the same size. Streaming state
     goes to RocksDB so large de-duplication and totals state stays off-heap.
     """
-    partitions = max(1, min(max_partitions, -(-input_bytes // partition_bytes)))
+    partitions = max(1, -(-input_bytes // partition_bytes))
     return {
         **DEFAULT_CONF,
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),

@@ -58,16 +58,11 @@ def read_csv_table(
 def read_csv_inferred(
     spark: SparkSession,
     path: str,
-    sampling_ratio: float = 0.01,
     multi_line: bool = True,
 ) -> DataFrame:
     """CSV files of a table with no declared schema, with inferred types.
 
-    Types are inferred from a ``sampling_ratio`` share of the rows, so the
-    inference pass stays a small fraction of the read on large deliveries
-    (a full inference pass would read everything twice). A value outside
-    the sample that does not fit the inferred type stops the read rather
-    than turning into a null. Columns are bound by header, as in
+    Types are inferred from all values, which reads the files twice. Columns are bound by header, as in
     :func:`read_csv_text`. Prefer :func:`read_csv_table` for the input
     tables: inferred types can turn an id such as ``0704.0010`` into a number.
     """
@@ -78,7 +73,6 @@ def read_csv_inferred(
         .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .option("inferSchema", True)
-        .option("samplingRatio", sampling_ratio)
         .option("enforceSchema", False)
         .csv(path)
     )

@@ -64,7 +64,7 @@ def test_empty_summary(spark):
 def test_exact_median_matches_numpy_when_narrowing(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     # A tiny in-task limit forces the narrowing passes.
-    n, median = exact_median(df, "x", in_task_limit=3, buckets=4)
+    n, median = exact_median(df, "x", buckets=4)
     assert n == len(values)
     assert median == np.median(values)
 

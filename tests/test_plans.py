@@ -59,7 +59,7 @@ def test_cluster_conf_sizes_partitions():
     from citelens.session import cluster_conf
 
     conf = cluster_conf(100 * 1024**4)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert cluster_conf(10 * 1024**3)["spark.sql.shuffle.partitions"] == "40"
     assert conf["spark.sql.adaptive.enabled"] == "true"
 

@@ -7,6 +7,8 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from citelens.operators.duplicates import duplicate_copies
 from citelens.plans import citations as cz
@@ -121,3 +123,35 @@ def test_hot_article_streams_match_brute_force(spark):
     assert rows(CitationStore(spark, f"{work}/store").table(a)) == want
     first_year_stream(spark, a, inbox, f"{work}/c2", f"{work}/out", files_per_batch=1).awaitTermination()
     assert rows(read_stream_totals(spark, a, f"{work}/out")) == want
+
+
+def test_joins_deal_a_hot_key_over_tasks(spark):
+    from citelens.operators.joins import spread_join
+
+    rows = spark.range(3200).selectExpr("CASE WHEN id % 10 = 0 THEN id ELSE NULL END AS k", "id AS v")
+    keyed = spark.createDataFrame([(None, "hot"), (10, "ten"), (7, "none")], "k long, name string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        joined = spread_join(rows, keyed, {"k": "k"})
+        sizes = joined.where("name = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+        assert joined.columns == ["k", "v", "name"] and joined.count() == 2881
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert len(sizes) >= 6 and max(r["count"] for r in sizes) < 1500
+
+
+def test_a_repeated_eligible_id_stops_the_job_under_any_join(spark):
+    row = ("A1", "10.9/x", "s", "2013-01-01", "2014-06-01", 400.0, 0, 0)
+    articles = spark.createDataFrame([row, ("a1", *row[1:])], ARTICLE_SCHEMA)
+    cited = spark.createDataFrame([("b", None, "2014-01-01", 3, 1)], "arxiv_id string, doi string, date string, cit_day bigint, cit bigint")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for threshold in ("-1", "10m"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        with pytest.raises(Exception, match="occurs 2 times"):
+            cz.window_totals(articles, cited, "pre").collect()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)

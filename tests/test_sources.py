@@ -82,7 +82,23 @@ def test_csv_inferred_types(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Made-up impact rows with a null field and a quoted separator.
     write_text(folder, "a.csv", 'pub_set_no1,p,mcs,label\n1,2.5,3,"a, b"\n2,,4,x\n')
-    df = read_csv_inferred(spark, folder, sampling_ratio=1.0)
+    df = read_csv_inferred(spark, folder)
     assert dict(df.dtypes) == {"pub_set_no1": "int", "p": "double", "mcs": "int", "label": "string"}
     rows = sorted(map(tuple, df.collect()))
     assert rows == [(1, 2.5, 3, "a, b"), (2, None, 4, "x")]
+
+
+def test_one_column_csv_keeps_its_null_row(spark, tmp_path):
+    from citelens.sources.sinks import write_csv
+
+    path = write_csv(spark.createDataFrame([("10.1/a",), (None,)], "doi string"), str(tmp_path / "dois"))
+    lines = [x for f in (tmp_path / "dois").glob("part-*") for x in f.read_text().splitlines()]
+    assert sorted(x for x in lines if x != "doi") == ['""', "10.1/a"]
+    assert spark.read.option("header", True).csv(path).count() == 2
+
+
+def test_types_are_inferred_from_all_rows(spark, tmp_path):
+    from citelens.sources.csv import read_csv_inferred
+
+    (tmp_path / "x.csv").write_text("id,p\n" + "".join(f"{i},{0.5 if i == 2999 else i}\n" for i in range(3000)))
+    assert dict(read_csv_inferred(spark, str(tmp_path)).dtypes) == {"id": "int", "p": "double"}
