@@ -22,7 +22,7 @@ from math import ceil, log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelens.llm.storage import stored
@@ -110,11 +110,17 @@ def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Pairs ``a, b`` of ids that meet in a node, from all runs."""
     runs = min(HASHES, max(1, ceil(log(1 - recall) / log(1 - similarity))))
     doubtful = similarity - 4 * (similarity * (1 - similarity) / HASHES) ** 0.5
-    value = lambda i: F.substring(F.col("least"), i * 8 + 1, F.lit(8))
+
+    def value(level: int) -> Column:
+        """The smallest value that splits a run's nodes at a level; the levels
+        of a run go through all functions before one returns."""
+        drawn = (F.col("run") * (HASHES // runs) + level) % HASHES
+        return F.substring(F.col("least"), drawn * 8 + 1, F.lit(8))
+
     # One byte of each smallest value is enough to compare two sets roughly.
     sketch = F.concat(*[F.substring("least", i * 8 + 5, 1) for i in range(HASHES)])
     rows = sets.select("id", sketch.alias("sketch"), F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"), "least")
-    rows = rows.select("id", "sketch", "run", F.xxhash64("run", value(F.col("run"))).alias("node"))
+    rows = rows.select("id", "sketch", "run", F.xxhash64("run", value(0)).alias("node"))
     found = []
     for level in range(1, HASHES):
         rows = stored(rows, "nodes")
@@ -135,7 +141,7 @@ def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
         settled = stars.where(F.col("agree") >= similarity).select("node", F.col("b").alias("id"))
         rows = (
             many.join(settled, ["node", "id"], "left_anti").join(sets.select("id", "least"), "id")
-            .select("id", "sketch", "run", F.xxhash64("node", value((F.col("run") + level * runs) % HASHES)).alias("node"))
+            .select("id", "sketch", "run", F.xxhash64("node", value(level)).alias("node"))
         )
     pairs = found[0]
     for more in found[1:]:
