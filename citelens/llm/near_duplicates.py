@@ -3,8 +3,8 @@
 Texts are compared as sets of five-word shingles. A run draws a hash function
 over shingles and sends every set to the node of its smallest shingle, which
 two sets share with a probability equal to their Jaccard similarity. In small
-nodes all pairs are compared. A larger node is split again by a newly drawn
-function, level after level; its sets are also compared with one leader, and
+nodes all pairs are compared. A larger node is split again by newly drawn
+functions, level after level; its sets are also compared with one leader, and
 those that resemble it need no further search, so a large group of near
 copies costs one link each and not one for every pair. Independent runs
 repeat this until a pair of the wanted similarity is missed with a
@@ -111,38 +111,41 @@ def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     runs = min(HASHES, max(1, ceil(log(1 - recall) / log(1 - similarity))))
     doubtful = similarity - 4 * (similarity * (1 - similarity) / HASHES) ** 0.5
 
-    def value(level: int) -> Column:
-        """The smallest value that splits a run's nodes at a level; the levels
-        of a run go through all functions before one returns."""
-        drawn = (F.col("run") * (HASHES // runs) + level) % HASHES
-        return F.substring(F.col("least"), drawn * 8 + 1, F.lit(8))
+    def values(first: int, count: int) -> list[Column]:
+        """Smallest values of each run's next functions; a run goes through all
+        functions before one returns."""
+        drawn = [(F.col("run") * (HASHES // runs) + i) % HASHES for i in range(first, first + count)]
+        return [F.substring(F.col("least"), i * 8 + 1, F.lit(8)) for i in drawn]
 
     # One byte of each smallest value is enough to compare two sets roughly.
     sketch = F.concat(*[F.substring("least", i * 8 + 5, 1) for i in range(HASHES)])
     rows = sets.select("id", sketch.alias("sketch"), F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"), "least")
-    rows = rows.select("id", "sketch", "run", F.xxhash64("run", value(0)).alias("node"))
-    found = []
-    for level in range(1, HASHES):
+    rows = rows.select("id", "sketch", "run", F.xxhash64("run", *values(0, 1)).alias("node"))
+    found, used, step = [], 1, 1
+    while True:
         rows = stored(rows, "nodes")
-        nodes = stored(rows.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("leader")).where("n > 1"), "node-sizes")
+        nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct("id", "sketch")).alias("leader"))
+        nodes = stored(nodes.where("n > 1"), "node-sizes")
         met = rows.join(nodes, "node")
         few = met.where(F.col("n") <= NODE_ROWS)
         side = lambda c: few.select("node", F.col("id").alias(c), F.col("sketch").alias(f"sketch_{c}"))
-        found.append(stored(alike(side("a").join(side("b"), "node").where("a < b"), doubtful).select("a", "b"), "pairs"))
-        large = nodes.where(F.col("n") > NODE_ROWS)
-        if large.isEmpty():
+        stars = met.where((F.col("n") > NODE_ROWS) & (F.col("id") != F.col("leader.id"))).select(
+            "node", F.col("leader.id").alias("a"), F.col("leader.sketch").alias("sketch_a"), F.col("id").alias("b"), F.col("sketch").alias("sketch_b")
+        )
+        close = stored(alike(side("a").join(side("b"), "node").where("a < b").unionByName(stars), doubtful), "pairs")
+        found.append(close.select("a", "b"))  # a leader has the smallest id of its node
+        large = nodes.where(F.col("n") > NODE_ROWS).select("node")
+        if used == HASHES or large.isEmpty():
             break
-        leaders = rows.join(large, (rows["node"] == large["node"]) & (rows["id"] == large["leader"]))
-        leaders = leaders.select(large["node"], F.col("id").alias("a"), F.col("sketch").alias("sketch_a"))
-        many = met.where(F.col("n") > NODE_ROWS)
-        stars = many.select("node", F.col("id").alias("b"), F.col("sketch").alias("sketch_b")).join(leaders, "node").where("a != b")
-        stars = stored(alike(stars, doubtful), "stars")
-        found.append(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-        settled = stars.where(F.col("agree") >= similarity).select("node", F.col("b").alias("id"))
-        rows = (
-            many.join(settled, ["node", "id"], "left_anti").join(sets.select("id", "least"), "id")
-            .select("id", "sketch", "run", F.xxhash64("node", value(level)).alias("node"))
+        settled = close.where(F.col("agree") >= similarity).select("node", F.col("b").alias("id"))
+        done = settled.unionByName(nodes.select("node", "leader.id"))
+        left = rows.join(large, "node").join(done, ["node", "id"], "left_anti")
+        # Sets that stay together longer are split by more functions at a time.
+        count = min(step, HASHES - used)
+        rows = left.join(sets.select("id", "least"), "id").select(
+            "id", "sketch", "run", F.xxhash64("node", *values(used, count)).alias("node")
         )
+        used, step = used + count, max(step, used)
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionByName(more)
