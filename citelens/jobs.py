@@ -207,13 +207,13 @@ def last_authors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def last_author_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return authors.last_author_positions(_clean_authors(spark, folder))
+    return authors.last_author_positions(authors.analysis_columns(_authors(spark, folder)))
 
 
 def repeated_last_authors(spark: SparkSession, folder: str) -> DataFrame:
     # The last-author table is read twice (key counts, rows): checkpoint it
     # once instead of de-duplicating and joining the authors twice.
-    return authors.repeated_last_authors(authors.last_authors(_clean_authors(spark, folder)).checkpoint())
+    return authors.repeated_last_authors(authors.last_authors(_authors(spark, folder)).checkpoint())
 
 
 def missing_affiliations(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,12 +311,12 @@ def country_normalized_first_year_citations(spark: SparkSession, folder: str) ->
 
 
 def last_author_citations(spark: SparkSession, folder: str) -> DataFrame:
-    last = authors.last_authors(_clean_authors(spark, folder))
+    last = authors.last_authors(_authors(spark, folder))
     return linking.link_authors(_article_citations(spark, folder), last, extra=["author_seq"])
 
 
 def last_author_institution_first_year_citations(spark: SparkSession, folder: str) -> DataFrame:
-    last = authors.last_authors(_clean_authors(spark, folder))
+    last = authors.last_authors(_authors(spark, folder))
     link = linking.link_authors(_article_citations(spark, folder), last)
     return linking.totals_by(link, ["institution", "organization_enhanced_id"])
 
@@ -336,7 +336,7 @@ def first_year_citations_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def last_author_impact_citations(spark: SparkSession, folder: str) -> DataFrame:
-    last = authors.last_authors(_clean_authors(spark, folder))
+    last = authors.last_authors(_authors(spark, folder))
     link = linking.link_authors(_article_citations(spark, folder), last, extra=["author_seq"])
     return linking.impact_link(link, _scores(spark, folder, "full"), _scores(spark, folder, "frac"))
 

@@ -67,20 +67,20 @@ def last_author_positions(clean: DataFrame) -> DataFrame:
     )
 
 
-def last_authors(clean: DataFrame) -> DataFrame:
-    """Every row at the highest byline position of its article, with that
-    position. All affiliation rows of the last author are kept, and tied
+def last_authors(authorships: DataFrame) -> DataFrame:
+    """Every distinct row at the highest byline position of its article, with
+    that position. All affiliation rows of the last author are kept, and tied
     authors too; a sole author is also a first author. Null DOIs and null
     positions give no rows.
 
-    Positions come from a partial aggregate and are joined back by DOI;
-    the join, not a window sort, lets adaptive execution split the rows of
-    a very large collaboration over tasks.
+    Takes raw or cleaned rows. Copies don't change a maximum, so they are
+    removed last, among the few rows at a last position, and not among all.
+    Positions come from a partial aggregate and are joined back by DOI.
     """
-    rows = clean.where(F.col("doi_code").isNotNull() & F.col("author_seq").isNotNull())
-    return rows.join(last_author_positions(clean), "doi_code").where(
+    rows = analysis_columns(authorships).where(F.col("doi_code").isNotNull() & F.col("author_seq").isNotNull())
+    return rows.join(last_author_positions(rows), "doi_code").where(
         F.col("author_seq") == F.col("last_author_seq_in_article")
-    ).select(*AUTHOR_COLUMNS, "last_author_seq_in_article")
+    ).select(*AUTHOR_COLUMNS, "last_author_seq_in_article").distinct()
 
 
 def repeated_last_authors(last: DataFrame) -> DataFrame:
@@ -115,8 +115,8 @@ def run_author_job(
     if "authorships_clean" in tables:
         clean = spark.read.parquet(write_parquet(clean, f"{out_dir}/authorships_clean", mode))
         stored["authorships_clean"] = clean
-    roles = {"first_authors": first_authors, "last_authors": last_authors}
-    for name, build in roles.items():
+    roles = {"first_authors": first_authors(clean), "last_authors": last_authors(clean if stored else raw)}
+    for name, rows in roles.items():
         if name in tables:
-            stored[name] = spark.read.parquet(write_parquet(build(clean), f"{out_dir}/{name}", mode))
+            stored[name] = spark.read.parquet(write_parquet(rows, f"{out_dir}/{name}", mode))
     return stored

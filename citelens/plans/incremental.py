@@ -25,7 +25,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from citelens.plans import citations as cz
@@ -48,24 +49,23 @@ class CitationStore:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def _ledger(self) -> list:
+    def _ledger(self) -> DataFrame:
         path = f"{self.folder}/ledger"
         if not path_exists(self.spark, path):
-            return []
-        # One row per applied batch: small by construction.
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(path).orderBy("sequence").collect()
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
-    def applied(self) -> list[str]:
-        """Batch ids in the order they were merged."""
-        return [row["batch_id"] for row in self._ledger()]
+    def _latest(self) -> Row | None:
+        """The entry of the batch merged last."""
+        return self._ledger().orderBy(F.desc("sequence")).first()
 
-    def summary(self) -> DataFrame | None:
-        return self._summary_of(self._ledger())
+    def applied(self) -> DataFrame:
+        """``sequence`` and ``batch_id`` of every merged batch."""
+        return self._ledger().select("sequence", "batch_id")
 
-    def _summary_of(self, ledger: list) -> DataFrame | None:
-        if not ledger:
-            return None
-        return self.spark.read.parquet(ledger[-1]["state"])
+    def summary(self) -> DataFrame | None:
+        latest = self._latest()
+        return self.spark.read.parquet(latest["state"]) if latest else None
 
     def apply(
         self, articles: DataFrame, batch: DataFrame, batch_id: str, cohort: DataFrame | None = None
@@ -77,16 +77,16 @@ class CitationStore:
         caller that applies many batches); by default it is derived from
         ``articles``.
         """
-        ledger = self._ledger()
-        if any(row["batch_id"] == batch_id for row in ledger):
+        if not self._ledger().where(F.col("batch_id") == batch_id).isEmpty():
             return False
         if cohort is None:
             cohort = cz.cohort_of(articles)
         incoming = cz.window_summary(cz.cohort_days(cohort, cz.clean_citations(batch)))
-        current = self._summary_of(ledger)
+        latest = self._latest()
+        current = self.spark.read.parquet(latest["state"]) if latest else None
         merged = incoming if current is None else cz.merge_summaries(current, incoming)
         state = write_parquet(merged, f"{self.folder}/state/{uuid.uuid4().hex}")
-        entry = self.spark.createDataFrame([(len(ledger) + 1, batch_id, state)], LEDGER_SCHEMA)
+        entry = self.spark.createDataFrame([((latest["sequence"] if latest else 0) + 1, batch_id, state)], LEDGER_SCHEMA)
         write_parquet(entry.coalesce(1), f"{self.folder}/ledger", mode="append")
         return True
 

@@ -18,6 +18,10 @@ def sorted_rows(df):
     return sorted(map(tuple, df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
+def merged_batches(store):
+    return [row["batch_id"] for row in store.applied().orderBy("sequence").collect()]
+
+
 def test_store_merges_batches_and_skips_repeats(spark, odd):
     articles = read_table(spark, odd, "articles")
     citations = read_table(spark, odd, "citations")
@@ -28,7 +32,7 @@ def test_store_merges_batches_and_skips_repeats(spark, odd):
     for i in range(3):
         assert store.apply(articles, citations.where(slot == i), f"part-{i}")
     assert not store.apply(articles, citations.where(slot == 0), "part-0")
-    assert store.applied() == ["part-0", "part-1", "part-2"]
+    assert merged_batches(store) == ["part-0", "part-1", "part-2"]
     assert sorted_rows(store.table(articles)) == expected
 
 
@@ -116,6 +120,6 @@ def test_stream_to_store_matches_batch_and_skips_replays(spark, odd):
     first_year_stream_to_store(spark, articles, inbox, checkpoint, folder, files_per_batch=1).awaitTermination()
     first_year_stream_to_store(spark, articles, inbox, checkpoint, folder).awaitTermination()
     store = CitationStore(spark, folder)
-    assert store.applied() == [f"{checkpoint}#0", f"{checkpoint}#1"]
+    assert merged_batches(store) == [f"{checkpoint}#0", f"{checkpoint}#1"]
     expected = sorted_rows(cz.first_year_citations(articles, read_table(spark, odd, "citations")))
     assert sorted_rows(store.table(articles)) == expected
