@@ -79,7 +79,12 @@ def first_year_stream(
 
     ``available_now`` processes what is there and stops (restart it to pick
     up later files); otherwise it runs with ``processing_time`` triggers.
+    An output belongs to one checkpoint: batch ids of a new checkpoint start
+    again at 0, and older totals would win over its own, so that is refused.
     """
+    updates = f"{output.rstrip('/')}/updates"
+    if path_exists(spark, updates) and not path_exists(spark, f"{checkpoint.rstrip('/')}/metadata"):
+        raise ValueError(f"{output} holds totals of another checkpoint; give the new checkpoint {checkpoint} an output of its own")
     reader = spark.readStream.schema(CITATIONS_DDL)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -94,7 +99,6 @@ def first_year_stream(
         .withColumns({"pre": cz.in_preprint_year(), "post": cz.in_postprint_year()})
     )
     summary = cz.window_summary(days)
-    updates = f"{output.rstrip('/')}/updates"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(updates)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from citelens.plans import authors
@@ -54,6 +55,8 @@ def test_first_year_stream_survives_restart(spark, small):
     first_year_stream(spark, articles, inbox, checkpoint, output).awaitTermination()
     expected = sorted_rows(cz.first_year_citations(articles, read_table(spark, small, "citations")))
     assert sorted_rows(read_stream_totals(spark, articles, output)) == expected
+    with pytest.raises(ValueError, match="another checkpoint"):
+        first_year_stream(spark, articles, inbox, f"{work}/new-checkpoint", output)
 
 
 def test_dedup_stream_matches_batch(spark, small):
