@@ -2,16 +2,16 @@
 
 Texts are compared as sets of five-word shingles. A run draws a hash function
 over shingles and sends every set to the node of its smallest shingle, which
-two sets share with a probability equal to their Jaccard similarity. In small
-nodes all pairs are compared. A larger node is split again by newly drawn
-functions, level after level; its sets are also compared with one leader, and
-those that resemble it need no further search, so a large group of near
-copies costs one link each and not one for every pair. Independent runs
-repeat this until a pair of the wanted similarity is missed with a
-probability under ``1 - recall``.
+two sets share with a probability equal to their Jaccard similarity. All pairs
+of a node are compared; large nodes are dealt into blocks, and each pair of
+blocks is a cell of its own. Independent runs repeat this until a pair of the
+wanted similarity is missed with a probability under ``1 - recall``.
 
 Sets that are equal are one class from the start. Short sketches discard most
-pairs, and whole shingle sets decide about the others.
+pairs, and whole shingle sets decide about the others. A pair counts in the
+first run in which it meets. A cell returns one row for each linked set, with
+its number of links and the leader of its group in the cell, so a large group
+of near copies doesn't make a row for every pair.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from math import ceil, log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelens.llm.storage import stored
@@ -32,7 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.99999
 HASHES = 32
-NODE_ROWS = 24
+BLOCK_ROWS = 1024
+SHARED_COLUMNS = 2048
 MIX = np.uint64(0x9E3779B97F4A7C15)
 DRAWN = np.random.default_rng(11).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -90,104 +91,164 @@ def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(sign, f"key {kind}, id binary, least binary")
 
 
-def alike(pairs: DataFrame, least: float) -> DataFrame:
-    """Pairs whose sketches agree in at least that share of places, with the
-    share as ``agree``."""
+def search_runs(similarity: float, recall: float) -> int:
+    """How many runs let a pair of that similarity meet."""
+    return min(HASHES, max(1, ceil(log(1 - recall) / log(1 - similarity))))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, HASHES) for c in ("sketch_a", "sketch_b"))
-            agree = (a == b).mean(axis=1)
-            own = batch.select(["node", "a", "b"])
-            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(agree)], ["node", "a", "b", "agree"]).filter(pa.array(agree >= least))
-
-    return pairs.select("node", "a", "b", "sketch_a", "sketch_b").mapInArrow(compare, "node long, a binary, b binary, agree double")
 
+def doubtful(similarity: float) -> float:
+    """The number of agreeing sketch places under which a pair is discarded."""
+    return HASHES * (similarity - 4 * (similarity * (1 - similarity) / HASHES) ** 0.5)
 
-def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Pairs ``a, b`` of ids that meet in a node, from all runs."""
-    runs = min(HASHES, max(1, ceil(log(1 - recall) / log(1 - similarity))))
-    doubtful = similarity - 4 * (similarity * (1 - similarity) / HASHES) ** 0.5
-
-    def values(first: int, count: int) -> list[Column]:
-        """Smallest values of each run's next functions; a run goes through all
-        functions before one returns."""
-        drawn = [(F.col("run") * (HASHES // runs) + i) % HASHES for i in range(first, first + count)]
-        return [F.substring(F.col("least"), i * 8 + 1, F.lit(8)) for i in drawn]
 
+def cells(sets: DataFrame, runs: int) -> DataFrame:
+    """The sets of every cell: ``cell``, ``own`` (whether it compares a block
+    with itself), ``block``, ``run``, ``id``, ``met`` (the smallest values that
+    choose the nodes of all runs) and ``sketch``."""
     # One byte of each smallest value is enough to compare two sets roughly.
     sketch = F.concat(*[F.substring("least", i * 8 + 5, 1) for i in range(HASHES)])
-    rows = sets.select("id", sketch.alias("sketch"), F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"), "least")
-    rows = rows.select("id", "sketch", "run", F.xxhash64("run", *values(0, 1)).alias("node"))
-    found, used, step = [], 1, 1
-    while True:
-        rows = stored(rows, "nodes")
-        nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct("id", "sketch")).alias("leader"))
-        nodes = stored(nodes.where("n > 1"), "node-sizes")
-        met = rows.join(nodes, "node")
-        few = met.where(F.col("n") <= NODE_ROWS)
-        side = lambda c: few.select("node", F.col("id").alias(c), F.col("sketch").alias(f"sketch_{c}"))
-        stars = met.where((F.col("n") > NODE_ROWS) & (F.col("id") != F.col("leader.id"))).select(
-            "node", F.col("leader.id").alias("a"), F.col("leader.sketch").alias("sketch_a"), F.col("id").alias("b"), F.col("sketch").alias("sketch_b")
-        )
-        close = stored(alike(side("a").join(side("b"), "node").where("a < b").unionByName(stars), doubtful), "pairs")
-        found.append(close.select("a", "b"))  # a leader has the smallest id of its node
-        large = nodes.where(F.col("n") > NODE_ROWS).select("node")
-        if used == HASHES or large.isEmpty():
-            break
-        settled = close.where(F.col("agree") >= similarity).select("node", F.col("b").alias("id"))
-        done = settled.unionByName(nodes.select("node", "leader.id"))
-        left = rows.join(large, "node").join(done, ["node", "id"], "left_anti")
-        # Sets that stay together longer are split by more functions at a time.
-        count = min(step, HASHES - used)
-        rows = left.join(sets.select("id", "least"), "id").select(
-            "id", "sketch", "run", F.xxhash64("node", *values(used, count)).alias("node")
-        )
-        used, step = used + count, max(step, used)
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    return pairs.distinct()
-
-
-def verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, firsts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose whole shingle sets have that Jaccard similarity.
-    ``firsts`` names a document for each id."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(firsts, "id").select("id", "key")
+    value = F.array(*[F.substring("least", i * 8 + 1, 8) for i in range(runs)])
+    rows = sets.select("id", F.posexplode(value).alias("run", "value")).select("id", "run", F.xxhash64("run", "value").alias("node"))
+    nodes = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    dealt = rows.join(nodes, "node").withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("id", "node"), blocks).cast("int")})
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select(
+        F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+        (F.col("block") == F.col("other")).alias("own"), "block", "run", "id",
+    )
+    return dealt.join(sets.select("id", F.substring("least", 1, 8 * runs).alias("met"), sketch.alias("sketch")), "id")
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by ``cell``, in batches that end where a cell ends."""
+    joined = lambda parts: pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+    rest = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        cell = batch.column("cell").to_numpy()
+        begin = int(np.searchsorted(cell, cell[-1]))
+        if rest and (begin or rest[-1].column("cell")[0].as_py() != cell[0]):
+            yield joined([*rest, batch.slice(0, begin)] if begin else rest)
+            rest = []
+        elif begin:
+            yield batch.slice(0, begin)
+        rest.append(batch.slice(begin))
+    if rest:
+        yield joined(rest)
+
+
+def sketched_pairs(batch: pa.RecordBatch, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the pairs of all cells that meet for the first time and
+    whose sketches agree in at least ``least`` places."""
+    cell, block, run = (batch.column(c).to_numpy() for c in ("cell", "block", "run"))
+    own = batch.column("own").to_numpy(zero_copy_only=False)
+    met = np.frombuffer(b"".join(batch.column("met").to_pylist()), np.uint64).reshape(len(cell), -1)
+    sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, HASHES)
+    runs = np.arange(met.shape[1])
+    found, at, ahead = [np.empty((2, 0), np.int64)], np.arange(len(cell)), 0
+    while len(at):
+        ahead += 1
+        at = at[at + ahead < len(cell)]
+        at = at[cell[at] == cell[at + ahead]]
+        a = at[own[at] | (block[at] != block[at + ahead])]
+        a = a[np.count_nonzero(sketch[a] == sketch[a + ahead], axis=1) >= least]
+        a = a[~((met[a] == met[a + ahead]) & (runs < run[a, None])).any(axis=1)]
+        found.append(np.stack([a, a + ahead]))
+    a, b = np.concatenate(found, axis=1)
+    return a, b
+
+
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share, as a matrix."""
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    several = count > 1
+    row, column = row[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(several.sum()), SHARED_COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + SHARED_COLUMNS]))
+        held = np.zeros((len(sets), min(SHARED_COLUMNS, int(several.sum()) - start)), np.float32)
+        held[row[part], column[part] - start] = 1
+        shared += held @ held.T
+    return shared
+
+
+def leaders(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first row of each row's group, where pairs ``a, b`` link rows."""
+    linked = np.zeros((n, n), bool)
+    linked[a, b] = linked[b, a] = True
+    leader = np.full(n, -1)
+    for first in range(n):
+        reached = [first] if leader[first] < 0 else []
+        leader[reached] = first
+        for x in reached:
+            new = np.flatnonzero(linked[x] & (leader < 0))
+            leader[new] = first
+            reached.extend(new.tolist())
+    return leader
+
+
+def linked_sets(sets: DataFrame, docs: DataFrame, key: str, text: str, similarity: float, recall: float) -> DataFrame:
+    """``id, leader, links``: for every cell in which a set has links, their
+    number and the leader of its group there."""
+    least = doubtful(similarity)
+    met = cells(sets, search_runs(similarity, recall))
+
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_cells(batches):
+            keep = np.zeros(batch.num_rows, bool)
+            keep[np.concatenate(sketched_pairs(batch, least))] = True
+            yield batch.filter(pa.array(keep))
+
+    close = stored(met.repartition("cell").sortWithinPartitions("cell").mapInArrow(promising, met.schema), "close-sets")
+    asked = close.select("id").distinct().join(sets.select("id", "key"), "id")
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).join(asked, "key").select("id", "text")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
             for part, found in chunks(batch, "text"):
-                packed = [(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in shingler.sets(found)]
+                packed = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in shingler.sets(found)]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(packed, pa.binary())], ["id", "shingles"])
 
-    sets = stored(texts.mapInArrow(shingle, "id binary, shingles binary"), "shingles")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-    both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            close = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-                shared = len(np.intersect1d(x, y))
-                close.append(shared >= similarity * (len(x) + len(y) - shared) - 1e-9)
-            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+    shingles = stored(texts.mapInArrow(shingle, "id binary, shingles binary"), "shingles")
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_cells(batches):
+            cell, ids = batch.column("cell").to_numpy(), batch.column("id")
+            a, b = sketched_pairs(batch, least)
+            order = np.argsort(a, kind="stable")
+            a, b = a[order], b[order]
+            starts = np.append(np.flatnonzero(np.append(True, cell[1:] != cell[:-1])), len(cell))
+            for start, end in zip(starts, starts[1:]):
+                part = slice(*np.searchsorted(a, [start, end]))
+                x, y = a[part] - start, b[part] - start
+                sets = [np.frombuffer(s.as_buffer(), np.uint32) for s in batch.column("shingles").slice(start, end - start)]
+                size, shared = np.array([len(s) for s in sets]), shared_shingles(sets)[x, y]
+                alike = shared >= similarity * (size[x] + size[y] - shared) - 1e-9
+                x, y = x[alike], y[alike]
+                links = np.bincount(np.concatenate([x, y]), minlength=len(sets))
+                own, leader = np.flatnonzero(links), leaders(len(sets), x, y)
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(own + start)), ids.take(pa.array(leader[own] + start)), pa.array(links[own], pa.int64())],
+                    ["id", "leader", "links"],
+                )
 
-    return both.select("a", "b", "x", "y").mapInArrow(compare, "a binary, b binary").distinct()
+    compared = close.join(shingles, "id").repartition("cell").sortWithinPartitions("cell")
+    return compared.mapInArrow(link, "id binary, leader binary, links long")
 
 
-def components(links: DataFrame, firsts: DataFrame) -> DataFrame:
+def components(linked: DataFrame, firsts: DataFrame) -> DataFrame:
     """``id, class, links`` of every linked id: the smallest document key
     that links lead to, and the number of its links. Each round passes the
     smallest key known so far along all links, until none changes."""
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = stored(both, "links")
-    known = both.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("links"))
+    led = linked.where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    both = stored(led.unionByName(led.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
+    known = linked.groupBy("id").agg(F.sum("links").alias("links"))
     known = stored(known.join(firsts, "id").select("id", "links", F.col("key").alias("class")), "classes")
     while True:
         heard = both.join(known.select(F.col("id").alias("b"), "class"), "b").groupBy(F.col("a").alias("id")).agg(F.min("class").alias("heard"))
@@ -207,7 +268,7 @@ def near_duplicate_classes(
 
     Returns ``key``, ``class_id``, the smallest key of the class, and
     ``n_links``, the number of different texts that its text was found alike
-    with; links within a large group lead to its leaders. Documents with equal
+    with. Documents with equal
     shingles are in one class without a link. Texts that are null, empty or
     blank, and documents without a key, are alone, with their own key as
     class. Rows that repeat a key are judged by their own text.
@@ -216,8 +277,7 @@ def near_duplicate_classes(
     usable = signed.where("id is not null and key is not null")
     sets = stored(usable.groupBy("id").agg(F.min("key").alias("key"), F.first("least").alias("least")), "sets")
     firsts = sets.select("id", "key")
-    pairs = stored(candidates(sets, similarity, recall), "candidates")
-    found = components(verified(pairs, docs, key, text, firsts, similarity), firsts)
+    found = components(stored(linked_sets(sets, docs, key, text, similarity, recall), "linked"), firsts)
     classes = stored(
         firsts.join(found, "id", "left").select("id", F.coalesce("class", "key").alias("class"), F.coalesce("links", F.lit(0)).alias("links")), "classes"
     )
