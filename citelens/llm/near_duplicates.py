@@ -5,7 +5,8 @@ over shingles and sends every set to the node of its smallest shingle, which
 two sets share with a probability equal to their Jaccard similarity. All pairs
 of a node are compared; large nodes are dealt into blocks, and each pair of
 blocks is a cell of its own. Independent runs repeat this until a pair of the
-wanted similarity is missed with a probability under ``1 - recall``.
+wanted similarity is missed with a probability under ``1 - recall``, however
+large its nodes are.
 
 Sets that are equal are one class from the start. Short sketches discard most
 pairs, and whole shingle sets decide about the others. A pair counts in the
@@ -17,7 +18,7 @@ of near copies doesn't make a row for every pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log
+from math import ceil, comb, log
 
 import numpy as np
 import pandas as pd
@@ -96,9 +97,17 @@ def search_runs(similarity: float, recall: float) -> int:
     return min(HASHES, max(1, ceil(log(1 - recall) / log(1 - similarity))))
 
 
-def doubtful(similarity: float) -> float:
-    """The number of agreeing sketch places under which a pair is discarded."""
-    return HASHES * (similarity - 4 * (similarity * (1 - similarity) / HASHES) ** 0.5)
+def least_agreement(similarity: float, recall: float) -> int:
+    """How many sketch places a pair must agree in to be compared. Runs and
+    sketches together miss a pair of that similarity with a probability of at
+    most ``1 - recall``."""
+    missed, places = (1 - similarity) ** search_runs(similarity, recall), 0
+    while places < HASHES:
+        missed += comb(HASHES, places) * similarity**places * (1 - similarity) ** (HASHES - places)
+        if missed > 1 - recall:
+            break
+        places += 1
+    return places
 
 
 def cells(sets: DataFrame, runs: int) -> DataFrame:
@@ -139,7 +148,7 @@ def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield joined(rest)
 
 
-def sketched_pairs(batch: pa.RecordBatch, least: float) -> tuple[np.ndarray, np.ndarray]:
+def sketched_pairs(batch: pa.RecordBatch, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of the pairs of all cells that meet for the first time and
     whose sketches agree in at least ``least`` places."""
     cell, block, run = (batch.column(c).to_numpy() for c in ("cell", "block", "run"))
@@ -195,7 +204,7 @@ def leaders(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def linked_sets(sets: DataFrame, docs: DataFrame, key: str, text: str, similarity: float, recall: float) -> DataFrame:
     """``id, leader, links``: for every cell in which a set has links, their
     number and the leader of its group there."""
-    least = doubtful(similarity)
+    least = least_agreement(similarity, recall)
     met = cells(sets, search_runs(similarity, recall))
 
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
