@@ -28,7 +28,7 @@ SYMBOLS = str.maketrans("", "", "#*$%&|<>")
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-BAND_WIDTH = 6.0
+BAND_WIDTH = 3.0
 BLOCK = 64
 LEAST_SPREAD = 0.01
 FERTILITY = ("chars_per_token", "byte_share", "token_entropy")
