@@ -1,15 +1,13 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
-Exact repeats go by hash. For near repeats, a line is cut into one segment
+Exact repeats go by hash. Near repeats may differ in more characters the longer
+they are: the shorter line of two sets the number of edits. To find them, a line is cut into one segment
 more than the edits allowed: two lines within that distance share at least
 one whole segment, at nearly the same place. Segments of each line are
 indexed by length, place and content, every line looks up its substrings that
 could match a segment of an equally long or shorter line, and only lines that
-meet there, with letter counts that the edits allow, are compared.
-
-The comparison is a banded, bit-parallel edit distance. For every character
-of the first line it keeps, per number of edits, one bit for each diagonal of
-the band that can be reached, and moves all diagonals at once.
+meet there, with letter counts that the edits allow, are compared by their
+edit distance.
 """
 
 from __future__ import annotations
@@ -19,32 +17,60 @@ from pyspark.sql import functions as F
 
 from citelens.llm.storage import stored
 
-MAX_EDITS = 1
+CHARS_PER_EDIT = 24
+MAX_EDITS = 6  # a changed word
 MIN_CHARS = 24
 LETTERS = "etaoin"  # frequent ones, for a first comparison of two lines
 
 
-def segments(line: Column, size: Column, edits: int) -> Column:
+def allowed_edits(size: Column, edits: int | None) -> Column:
+    """``edits``, or by default one for every ``CHARS_PER_EDIT`` characters of
+    a line, from one to ``MAX_EDITS``."""
+    if edits is not None:
+        return F.lit(edits)
+    return F.least(F.lit(MAX_EDITS), F.greatest(F.lit(1), F.floor(size / CHARS_PER_EDIT))).cast("int")
+
+
+def moves(edits: int, more: int) -> Column:
+    """The segments of a line, with the number of characters that each can lie
+    aside in a line longer by ``more``: up to ``segment`` of them and, seen
+    from the end, up to ``edits - segment``; both bounds must hold."""
+    found = [
+        F.struct(F.lit(i).alias("segment"), F.lit(aside).alias("aside"))
+        for i in range(edits + 1)
+        for aside in range(max(-i, more - (edits - i)), min(i, more + (edits - i)) + 1)
+        if more <= edits
+    ]
+    return F.array(*found).cast("array<struct<segment:int,aside:int>>")
+
+
+def segments(line: Column, size: Column, edits: int | None) -> Column:
     """The places where ``line`` can meet a near line, as an array of
-    ``place`` (a hash of length, segment number and content) and ``own``,
-    true for the line's own segments.
+    ``place`` (a hash of length, segment number and content), ``own``, true
+    for the line's own segments, and ``edits``, which the shorter line allows."""
+    most = MAX_EDITS if edits is None else edits
 
-    A line of ``shorter`` characters has its segment ``i`` at ``start``. A
-    line longer by ``more`` can hold it up to ``i`` characters aside, and,
-    seen from the end, up to ``edits - i`` aside; both bounds must hold.
-    """
-    found = []
-    for more in range(edits + 1):
+    def cut(more: int) -> Column:
         shorter = size - more
-        width = F.floor(shorter / (edits + 1)).cast("int")
-        wider = (edits + 1) * (width + 1) - shorter  # the number of the first segment that is one wider
-        for i in range(edits + 1):
-            start = width * i + F.greatest(F.lit(0), F.lit(i) - wider) + 1
-            length = width + (F.lit(i) >= wider).cast("int")
-            for aside in range(max(-i, more - (edits - i)), min(i, more + (edits - i)) + 1):
-                place = F.xxhash64(shorter, F.lit(i), F.substring(line, start + aside, length))
-                found.append(F.struct(place.alias("place"), F.lit(more == 0 and aside == 0).alias("own")))
-    return F.array(*found)
+        allowed = allowed_edits(shorter, edits)
+        return F.struct(shorter.alias("size"), allowed.alias("edits"), F.floor(shorter / (allowed + 1)).cast("int").alias("width"))
+
+    def places(more: int) -> Column:
+        def of_line(x: Column) -> Column:
+            wider = (x["edits"] + 1) * (x["width"] + 1) - x["size"]  # the number of the first segment that is one wider
+
+            def place(move: Column) -> Column:
+                i = move["segment"]
+                start = x["width"] * i + F.greatest(F.lit(0), i - wider) + 1 + move["aside"]
+                content = F.substring(line, start, x["width"] + (i >= wider).cast("int"))
+                own = F.lit(more == 0) & (move["aside"] == 0)
+                return F.struct(F.xxhash64(x["size"], i, content).alias("place"), own.alias("own"), x["edits"].alias("edits"))
+
+            return F.transform(F.element_at(F.array(*[moves(e, more) for e in range(most + 1)]), x["edits"] + 1), place)
+
+        return F.flatten(F.transform(F.array(cut(more)), of_line))  # the cut is computed once for all its places
+
+    return F.flatten(F.array(*[places(more) for more in range(most + 1)]))
 
 
 def letter_counts(line: Column) -> Column:
@@ -56,63 +82,32 @@ def letter_counts(line: Column) -> Column:
     return packed
 
 
-def counts_allow(a: Column, b: Column, edits: int) -> Column:
+def counts_allow(a: Column, b: Column, edits: Column) -> Column:
     """Whether letter counts differ by no more than that many edits can make
     them: each changes two counts by one at most."""
     difference = F.lit(0).cast("long")
     for i in range(len(LETTERS)):
         x, y = (F.shiftright(c, 10 * i).bitwiseAND(F.lit(1023).cast("long")) for c in (a, b))
         difference = difference + F.abs(x - y)
-    return difference <= 2 * edits
-
-
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether the edit distance of two texts is at most ``edits``."""
-    width, all_bits = 2 * edits + 1, (1 << (2 * edits + 1)) - 1
-    left, right = F.split(a, ""), F.split(b, "")
-    band = []
-    for k in range(width):  # on diagonal k, character i of a stands beside i + k - edits of b
-        aside = k - edits
-        shifted = F.concat(F.array_repeat(F.lit(None).cast("string"), -aside), right) if aside <= 0 else F.slice(right, aside + 1, F.size(right))
-        band.append(shifted.alias(f"b{k}"))
-    steps = F.slice(F.arrays_zip(left.alias("a"), *band), 1, F.char_length(a))
-    names = [f"e{e}" for e in range(edits + 1)]
-    begin = F.struct(*[F.lit(((1 << (e + 1)) - 1) << edits & all_bits).alias(n) for e, n in enumerate(names)])
-
-    def step(reached: Column, at: Column) -> Column:
-        same = F.lit(0)
-        for k in range(width):
-            same = same.bitwiseOR(F.when(at["a"] == at[f"b{k}"], 1 << k).otherwise(0))
-        new = [reached["e0"].bitwiseAND(same)]
-        for e in range(1, edits + 1):
-            less = reached[f"e{e - 1}"]
-            changed = less.bitwiseOR(F.shiftright(less, 1)).bitwiseOR(F.shiftleft(new[-1], 1))
-            new.append(reached[f"e{e}"].bitwiseAND(same).bitwiseOR(changed).bitwiseAND(F.lit(all_bits)))
-        return F.struct(*[x.alias(n) for x, n in zip(new, names)])
-
-    difference = F.char_length(b) - F.char_length(a)
-    last = F.aggregate(steps, begin, step, lambda reached: reached[names[-1]])
-    close = F.shiftright(last, 0).bitwiseAND(F.expr("1").cast("int") * F.pow(F.lit(2), difference + edits).cast("int")) != 0
-    return (F.abs(difference) <= edits) & close
-
-
-def lines_to_keep(docs: DataFrame, key: str, text: str, edits: int, min_chars: int) -> DataFrame:
+    return difference <= edits * 2
+
+
+def lines_to_keep(docs: DataFrame, key: str, text: str, edits: int | None, min_chars: int) -> DataFrame:
     """``key`` and ``own``: hashes of the lines that each document keeps."""
     rows = docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("at", "line"))
     rows = rows.where(F.trim("line") != "").withColumn("id", F.xxhash64("line"))
     firsts = stored(
         rows.groupBy("id", F.hash("line").alias("more")).agg(F.min("key").alias("key"), F.min_by("at", "key").alias("at")), "lines"
     )
-    size = F.char_length("line")
     places = (
-        rows.where(size >= min_chars)
+        rows.withColumn("size", F.char_length("line")).where(F.col("size") >= min_chars)
         .withColumn("letters", letter_counts(F.col("line")))  # before the explosion, so once a line
-        .select("id", "letters", F.explode(segments(F.col("line"), size, edits)).alias("s"))
-        .select("s.place", "s.own", "id", "letters").distinct()
+        .select("id", "letters", F.explode(segments(F.col("line"), F.col("size"), edits)).alias("s"))
+        .select("s.place", "s.own", "s.edits", "id", "letters").distinct()
     )
-    own = places.where("own").select("place", F.col("id").alias("a"), F.col("letters").alias("letters_a"))
+    own = places.where("own").select("place", "edits", F.col("id").alias("a"), F.col("letters").alias("letters_a"))
     met = places.select("place", F.col("id").alias("b"), F.col("letters").alias("letters_b"))
-    pairs = own.join(met, "place").where((F.col("a") != F.col("b")) & counts_allow(F.col("letters_a"), F.col("letters_b"), edits))
+    pairs = own.join(met, "place").where((F.col("a") != F.col("b")) & counts_allow(F.col("letters_a"), F.col("letters_b"), F.col("edits")))
     order = F.struct("key", "at", "id")
     first = firsts.groupBy("id").agg(F.min(order).alias("first"))
     pairs = (
@@ -131,22 +126,27 @@ def lines_to_keep(docs: DataFrame, key: str, text: str, edits: int, min_chars: i
         .where(F.array_contains("ids", F.col("id"))).select("id", "line")
     )
     lines = stored(lines.distinct(), "near-lines")
+    allowed = allowed_edits(F.least(F.char_length("a"), F.char_length("b")), edits)
+    close = F.lit(False)
+    for e in range(1, MAX_EDITS + 1) if edits is None else [edits]:
+        close = F.when(allowed == e, F.levenshtein("a", "b", e) >= 0).otherwise(close)
     near = (
         pairs.join(lines.select(F.col("id").alias("ia"), F.col("line").alias("a")), F.col("first_a.id") == F.col("ia"))
         .join(lines.select(F.col("id").alias("ib"), F.col("line").alias("b")), F.col("first_b.id") == F.col("ib"))
-        .where(within_edits(F.col("a"), F.col("b"), edits))
+        .where(close)
         .select(F.greatest("first_a", "first_b")["id"].alias("id")).distinct()
     )
     return firsts.join(near, "id", "left_anti").groupBy("key").agg(F.collect_set("id").alias("own"))
 
 
 def remove_repeated_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
+    docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int | None = None, min_chars: int = MIN_CHARS
 ) -> DataFrame:
     """Texts without the lines that occur earlier in the corpus.
 
     Documents come in the order of their keys. A line stays where it occurs
-    first, unless an earlier line is within ``edits`` edits of it; lines under
+    first, unless an earlier line is within ``edits`` edits of it, by default one
+    for every 24 characters of the shorter line, from one to six; lines under
     ``min_chars`` characters are only compared exactly, and blank lines always
     stay. Returns the columns of ``docs`` with the new ``text``, and ``n_lines``
     and ``n_removed``, which replace columns of these names, for every row. A
