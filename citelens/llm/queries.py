@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelens.llm import bpe, languages, licences, lines, near_duplicates, neighbours, packing, quality, secrets
+from citelens.llm import (
+    bpe, languages, lexical, licences, lines, near_duplicates, neighbours, packing, quality, secrets, simhash, whitening,
+)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +63,20 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicate_classes(documents(spark, folder))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical.rank_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its near-duplicate class."""
+    return simhash.simhash_classes(documents(spark, folder))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every vector. A ``deviation``
+    that no long can hold is null."""
+    found = whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
