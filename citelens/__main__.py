@@ -1,11 +1,15 @@
 """Run one report from the command line and store its result.
 
     python -m citelens first_year_citations /data/preprints /out/first_year
+    python -m citelens project /data/deliveries /out/project
     python -m citelens --list
 
-The folder holds the five input tables as ``<table>.parquet``. The result
-is written as Parquet (or CSV with ``--format csv``) to the output path,
-which must not exist yet unless ``--overwrite`` is given.
+The folder holds the five input tables as ``<table>.parquet`` or, as
+delivered, ``<table>.csv`` (a file or a folder of files). The result is written
+as Parquet (or CSV with ``--format csv``) to the output path, which must not
+exist yet unless ``--overwrite`` is given. ``project`` runs the citation job and
+then the author link, and writes ``published_dois``, ``article_citations`` and
+``first_author_citations`` below the output path.
 """
 
 from __future__ import annotations
@@ -44,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.report and args.folder and args.output):
         parser.error("report, folder and output are required")
-    if args.report not in available:
+    if args.report not in available and args.report != "project":
         parser.error(f"unknown report {args.report!r}; see --list")
 
     from citelens.session import build_session
@@ -52,8 +56,14 @@ def main(argv: list[str] | None = None) -> int:
 
     conf = {"spark.checkpoint.dir": args.work_dir} if args.work_dir else None
     spark = build_session(args.master, f"citelens-{args.report}", conf)
-    result = available[args.report](spark, args.folder)
     mode = "overwrite" if args.overwrite else "errorifexists"
+    if args.report == "project":
+        from citelens.plans.project import run_project
+
+        outputs = [f"{args.output}/{name}" for name in ("published_dois", "article_citations", "first_author_citations")]
+        run_project(spark, args.folder, *outputs, mode)
+        return 0
+    result = available[args.report](spark, args.folder)
     (write_csv if args.format == "csv" else write_parquet)(result, args.output, mode)
     return 0
 

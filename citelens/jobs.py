@@ -2,7 +2,8 @@
 
 Every function takes a session and a folder holding ``articles``,
 ``citations``, ``authorships``, ``impact_full`` and ``impact_frac`` as
-Parquet (``<folder>/<table>.parquet``) and returns a DataFrame. Jobs whose
+Parquet (``<folder>/<table>.parquet``) or as delivered in CSV
+(``<folder>/<table>.csv``, a file or a folder) and returns a DataFrame. Jobs whose
 output is a stored table write it to a fresh folder below
 ``spark.checkpoint.dir`` and return the stored copy; the others are lazy
 plans.
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citelens.operators.profile import column_profile
-from citelens.plans import audits, authors, citations, impact, linking
+from citelens.plans import audits, authors, citations, impact, linking, study
 from citelens.session import new_work_path
 from citelens.sources.sinks import write_csv
 from citelens.sources.tables import read_raw, read_table
@@ -114,6 +115,14 @@ def post_publication_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return citations.cohort_histogram(_articles(spark, folder), "post_publication_n_cit")
 
 
+def publication_event_study(spark: SparkSession, folder: str) -> DataFrame:
+    return citations.publication_event_study(_articles(spark, folder), _citations(spark, folder))
+
+
+def date_offset_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    return citations.date_offset_sensitivity(_articles(spark, folder), _citations(spark, folder))
+
+
 # Input audits
 
 
@@ -265,6 +274,32 @@ def pseudo_h_approx_median_frac(spark: SparkSession, folder: str) -> DataFrame:
     return impact.pseudo_h_approx_median(_scores(spark, folder, "frac"))
 
 
+def author_h_index(spark: SparkSession, folder: str) -> DataFrame:
+    return impact.author_h_index(_articles(spark, folder), _citations(spark, folder), _authors(spark, folder))
+
+
+# Study
+
+
+def article_author_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The study table, written and returned as stored."""
+    return study.run_study_job(
+        _article_citations(spark, folder), _authors(spark, folder), _scores(spark, folder, "full"), new_work_path(spark, "study")
+    )
+
+
+def postprint_citation_model(spark: SparkSession, folder: str) -> DataFrame:
+    table = study.article_author_dataset(
+        _article_citations(spark, folder), _authors(spark, folder), _scores(spark, folder, "full")
+    )
+    return study.postprint_citation_model(table)
+
+
+def institution_citation_impact(spark: SparkSession, folder: str) -> DataFrame:
+    # The first-year table is read twice (standards of each year, articles).
+    return study.institution_citation_impact(_article_citations(spark, folder).checkpoint(), _authors(spark, folder))
+
+
 # Linking job
 
 

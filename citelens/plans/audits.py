@@ -3,6 +3,8 @@ match nothing, and repeated ids, DOIs, days and rows."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from citelens.functions.checks import require_columns
 from citelens.functions.dates import ISO_DATE_TEXT, is_iso_date_text
 from citelens.operators.joins import spread_join
 from citelens.operators.duplicates import duplicate_copies, duplicate_summary, repeated_keys
+from citelens.operators.profile import column_profile
 from citelens.schemas import ARTICLES, CITATIONS
 
 
@@ -114,3 +117,12 @@ def repeated_citation_days(citations: DataFrame) -> DataFrame:
     return repeated_keys(
         rows, {"id": F.lower("arxiv_id"), "day": day_text(F.col("date"))}, "rows_for_day"
     )
+
+
+def column_types(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table, column, type, non_null`` of every column of the named tables,
+    to compare the types found in a delivery with those expected."""
+    profiles = [
+        column_profile(df).select(F.lit(name).alias("table"), "column", "type", "non_null") for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, profiles)

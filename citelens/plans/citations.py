@@ -392,6 +392,71 @@ def citation_timeline(articles: DataFrame, citations: DataFrame) -> DataFrame:
     )
 
 
+PERIOD_DAYS = 30
+PERIODS = 12  # on either side of publication
+
+
+def publication_event_study(articles: DataFrame, citations: DataFrame) -> DataFrame:
+    """Citations of eligible articles in 30-day periods around publication.
+
+    Period 0 starts on the day of publication. Always one row per period from
+    -12 to 11: ``cited_articles`` with a usable citation day in it, their summed
+    ``citations``, and ``mean_citations`` per article of the whole cohort, null
+    if that is empty. An article is first reduced to its periods, so one with a
+    large share of all rows leaves at most 24.
+    """
+    cohort, clean = prepared(articles, citations)
+    keys = cohort.select("arxiv_id", "preprint_date", "publication_date")
+    day = F.datediff("date", "publication_date")
+    found = cohort_days(keys, clean).withColumn("period", F.floor(day / PERIOD_DAYS).cast("int"))
+    found = found.where(F.col("period").between(-PERIODS, PERIODS - 1))
+    found = found.groupBy("arxiv_id", "period").agg(F.sum("cit").alias("cit"))
+    found = found.groupBy("period").agg(F.count("*").alias("cited_articles"), F.sum("cit").alias("citations"))
+    periods = articles.sparkSession.range(-PERIODS, PERIODS).select(F.col("id").cast("int").alias("period"))
+    size = cohort.agg(F.count("*").alias("n")).scalar()
+    total = F.coalesce("citations", F.lit(0)).cast("bigint")
+    return periods.join(found, "period", "left").select(
+        "period",
+        F.coalesce("cited_articles", F.lit(0)).alias("cited_articles"),
+        total.alias("citations"),
+        F.try_divide(total.cast("double"), size.cast("double")).alias("mean_citations"),
+    )
+
+
+def date_offset_sensitivity(
+    articles: DataFrame, citations: DataFrame, window_days: int = WINDOW_DAYS, min_preprint_days: int = MIN_PREPRINT_DAYS
+) -> DataFrame:
+    """Articles for which it matters whether day counts are taken as delivered
+    or from the dates: eligible in one reading only, or with different totals
+    of the preprint year.
+
+    Returns ``eligible_given``, ``eligible_by_dates`` and the totals
+    ``preprint_given`` and ``preprint_by_dates``, null where not eligible. Both
+    readings come from one join of the articles with their citation days.
+    """
+    clean = eligible_cohort(clean_articles(articles), min_preprint_days=-(2**31))  # published in time
+    by_dates = F.datediff("publication_date", "preprint_date") >= min_preprint_days
+    readings = clean.withColumns({"given": F.col("preprint_days") >= min_preprint_days, "by_dates": by_dates})
+    either = one_row_per_article(readings.where("given or by_dates"), ["preprint_date", "given", "by_dates"])
+    days = either.join(article_days(clean_citations(citations)), "arxiv_id", "left")
+    offset = F.datediff("date", "preprint_date")
+
+    def total(eligible: str, inside: Column) -> Column:
+        return F.when(F.col(eligible), F.sum(F.when(inside, F.col("cit")).otherwise(0)))
+
+    found = days.groupBy("arxiv_id", "given", "by_dates").agg(
+        total("given", in_preprint_year(window_days)).alias("preprint_given"),
+        total("by_dates", offset <= window_days).alias("preprint_by_dates"),
+    )
+    return found.where(~F.col("preprint_given").eqNullSafe(F.col("preprint_by_dates"))).select(
+        "arxiv_id",
+        F.col("given").alias("eligible_given"),
+        F.col("by_dates").alias("eligible_by_dates"),
+        F.col("preprint_given").cast("bigint").alias("preprint_given"),
+        F.col("preprint_by_dates").cast("bigint").alias("preprint_by_dates"),
+    )
+
+
 def cohort_histogram(articles: DataFrame, column: str, bins: int = 100) -> DataFrame:
     """Equal-width histogram of a given citation count over eligible articles."""
     cohort = eligible_cohort(clean_articles(articles))

@@ -9,13 +9,15 @@ at most two standard deviations (``x <= 2 * sd``, not ``mean + 2 * sd``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelens.functions.checks import require_columns
 from citelens.functions.numbers import nan_to_null, pseudo_h
 from citelens.operators.histogram import equal_width_histogram
 from citelens.operators.order_stats import approx_median, exact_median
+from citelens.plans.authors import analysis_columns
+from citelens.plans.citations import clean_articles, clean_citations
 from citelens.schemas import IMPACT
 
 COEFFICIENT = 0.54
@@ -90,6 +92,37 @@ def pseudo_h_approx_median(scores: DataFrame, relative_error: float = 0.001) ->
     return approx_median(scores, "pseudo_h", relative_error)
 
 
+def author_h_index(articles: DataFrame, citations: DataFrame, authorships: DataFrame) -> DataFrame:
+    """The h-index of every author over the delivered articles, next to the
+    pseudo h-index formula on the same articles.
+
+    All articles count, eligible or not, with all their usable citation days.
+    An article belongs to the authors of the rows with its DOI, whatever its
+    case. Returns ``cluster_id``, ``articles``, ``citations``, ``h_index`` (the
+    largest ``h`` for which ``h`` articles have ``h`` citations or more) and
+    ``pseudo_h``, null if the citations add up to less than 0.
+
+    The index comes from how many of an author's articles have each number of
+    citations: it is the largest of ``min(c, articles with c or more)``. So an
+    author costs at most one row for every different number, however many
+    articles there are.
+    """
+    cited = clean_citations(citations).groupBy("arxiv_id").agg(F.sum("cit").alias("c"))
+    owned = clean_articles(articles).select("arxiv_id", "doi").where("arxiv_id is not null and doi is not null").distinct()
+    totals = owned.join(cited, "arxiv_id", "left").withColumn("c", F.coalesce("c", F.lit(0)))
+    people = analysis_columns(authorships).where("doi_code is not null and cluster_id is not null")
+    people = people.select(F.lower("doi_code").alias("doi"), "cluster_id").distinct()
+    counts = people.join(totals, "doi").groupBy("cluster_id", "c").agg(F.count_distinct("arxiv_id").alias("n"))
+    as_cited = Window.partitionBy("cluster_id").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum(F.col("c") * F.col("n"))
+    return counts.withColumn("reached", F.least("c", F.sum("n").over(as_cited))).groupBy("cluster_id").agg(
+        F.sum("n").alias("articles"),
+        total.alias("citations"),
+        F.greatest(F.max("reached"), F.lit(0)).cast("bigint").alias("h_index"),
+        F.when(total >= 0, F.lit(COEFFICIENT) * F.sqrt(total)).alias("pseudo_h"),
+    )
+
+
 def run_impact_job(impact: DataFrame, out_path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the pseudo h-index table and return the stored copy."""
     from citelens.sources.sinks import write_parquet

@@ -95,3 +95,18 @@ def path_bytes(spark: SparkSession, path: str) -> int:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return int(fs.getContentSummary(hadoop_path).getLength())
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, None if it is empty. A compressed file
+    is known by the ending of its name. Only the start of the file is read."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stream = hadoop_path.getFileSystem(conf).open(hadoop_path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(hadoop_path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()

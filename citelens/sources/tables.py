@@ -1,20 +1,20 @@
-"""Parquet tables read with their declared column types.
-
-Columns are bound by name, never by position, and cast to the declared
-type; a cast that already matches is removed by the optimizer, so a typed
-read of a well-formed table costs nothing extra and keeps predicate
-pushdown and column pruning intact.
+"""The input tables of a folder, read with their declared column types.
+
+A table is Parquet (``<table>.parquet``) or, where the folder has none, as
+delivered: CSV files (``<table>.csv``, a file or a folder of them). Columns
+are bound by name, never by position, and cast to the declared type; a cast
+that already matches is removed by the optimizer, so a typed read of a
+well-formed Parquet table costs nothing extra and keeps predicate pushdown
+and column pruning intact.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from citelens.functions.checks import fail_if, require_columns
-from citelens.functions.numbers import text_to_long
-from citelens.schemas import TABLES
+from citelens.session import path_exists
+from citelens.sources.csv import NULL_MARKERS, read_csv_table
+from citelens.sources.typed import typed
 
 
 def table_path(folder: str, table: str) -> str:
@@ -23,8 +23,12 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The table exactly as stored, all columns, stored types."""
-    return spark.read.parquet(table_path(folder, table))
+    """The table with all its columns: as stored, or from its CSV files with
+    the declared types and surplus columns as text."""
+    stored, delivered = table_path(folder, table), f"{folder.rstrip('/')}/{table}.csv"
+    if not path_exists(spark, stored) and path_exists(spark, delivered):
+        return read_csv_table(spark, delivered, table, keep_extra=True, null_markers=NULL_MARKERS)
+    return spark.read.parquet(stored)
 
 
 def read_table(
@@ -36,28 +40,3 @@ def read_table(
     beyond the declared ones follow, unchanged.
     """
     return typed(read_raw(spark, folder, table), table, keep_extra)
-
-
-def typed(df: DataFrame, table: str, keep_extra: bool = False) -> DataFrame:
-    """Bind ``df``'s columns by name to the declared schema of ``table``."""
-    declared = TABLES[table]
-    require_columns(df, declared, table)
-    stored = {f.name: f.dataType for f in df.schema.fields}
-    columns = [
-        _cast(F.col(name), stored[name], kind, table, name).alias(name)
-        for name, kind in declared.items()
-    ]
-    if keep_extra:
-        columns += [F.col(c) for c in df.columns if c not in declared]
-    return df.select(*columns)
-
-
-def _cast(col, stored_type, kind: str, table: str, name: str):
-    if kind == "string" or not isinstance(stored_type, StringType):
-        return col.cast(kind)
-    # Numbers delivered as text: convert, and stop on text that is not one.
-    value = text_to_long(col) if kind == "bigint" else col.try_cast(kind)
-    message = F.concat(
-        F.lit(f"{table}.{name}: not a number: '"), col, F.lit("'")
-    )
-    return fail_if(col.isNotNull() & value.isNull(), message, value)

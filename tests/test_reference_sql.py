@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -17,6 +18,8 @@ SQL = reference_sql()
 
 
 def cell(value):
+    if isinstance(value, (list, np.ndarray)):
+        return tuple(cell(v) for v in value)
     if value is None or value is pd.NaT or value is pd.NA or (isinstance(value, float) and math.isnan(value)):
         return None
     if isinstance(value, float):

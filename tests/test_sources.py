@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import tempfile
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from citelens.operators.duplicates import expand_rows
-from citelens.sources.csv import read_csv_table
+from citelens.sources.csv import NULL_MARKERS, found_types, read_csv_table, read_csv_text
 from citelens.sources.sinks import write_csv
 from citelens.session import new_work_path
 
@@ -39,12 +40,41 @@ def test_csv_binds_by_header_and_keeps_text(spark):
     assert got["x"]["doi"] == "line\nbreak" and got["x"]["preprint_days"] == 364.9
 
 
-def test_csv_files_with_other_column_order_fail(spark):
+def test_each_csv_file_is_bound_by_its_own_header(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up impact rows in three column orders, one with a surplus column; one file is empty.
     write_text(folder, "a.csv", "pub_set_no1,p,mcs\n1,2,3\n")
-    write_text(folder, "b.csv", "p,pub_set_no1,mcs\n2,1,3\n")
-    with pytest.raises(Exception, match="b.csv"):
-        read_csv_table(spark, folder, "impact_full").collect()
+    write_text(folder, "b c%20.csv", 'p,note,"pub_set_no1",mcs\n5,"x, y",4,6\n')
+    write_text(folder, "c.csv", "\ufeffmcs,p,pub_set_no1\r\n9,8,7\r\n")
+    write_text(folder, "d.csv", "")
+    assert sorted(map(tuple, read_csv_table(spark, folder, "impact_full").collect())) == [(1, 2, 3), (4, 5, 6), (7, 8, 9)]
+    extra = read_csv_table(spark, folder, "impact_full", keep_extra=True)
+    assert sorted((r["pub_set_no1"], r["note"]) for r in extra.collect()) == [(1, None), (4, "x, y"), (7, None)]
+
+
+def test_one_csv_file_without_a_required_column_fails(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_text(folder, "a.csv", "pub_set_no1,p,mcs\n1,2,3\n")
+    write_text(folder, "b.csv", "pub_set_no1,p\n1,2\n")
+    with pytest.raises(ValueError, match="b.csv.*mcs"):
+        read_csv_table(spark, folder, "impact_full")
+
+
+def test_compressed_csv(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with gzip.open(f"{folder}/a.csv.gz", "wt") as file:
+        file.write("mcs,pub_set_no1,p\n3,1,2\n")
+    assert tuple(read_csv_table(spark, folder, "impact_full").first()) == (1, 2, 3)
+
+
+def test_null_markers(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fields = ["", "NA", '"N/A"', "NaN", "NULL", '"null"', '""', "na", " NA", "Null"]
+    write_text(folder, "a.csv", "k,v\n" + "".join(f"{i},{f}\n" for i, f in enumerate(fields)))
+    marked = {r["k"]: r["v"] for r in read_csv_text(spark, folder, null_markers=NULL_MARKERS).collect()}
+    assert marked == {**{str(i): None for i in range(7)}, "7": "na", "8": " NA", "9": "Null"}
+    plain = {r["k"]: r["v"] for r in read_csv_text(spark, folder).collect()}
+    assert plain["0"] is None and plain["1"] == "NA" and plain["5"] == "null"
 
 
 def test_csv_missing_header_fails(spark):
@@ -83,7 +113,7 @@ def test_csv_inferred_types(spark):
     # Made-up impact rows with a null field and a quoted separator.
     write_text(folder, "a.csv", 'pub_set_no1,p,mcs,label\n1,2.5,3,"a, b"\n2,,4,x\n')
     df = read_csv_inferred(spark, folder)
-    assert dict(df.dtypes) == {"pub_set_no1": "int", "p": "double", "mcs": "int", "label": "string"}
+    assert dict(df.dtypes) == {"pub_set_no1": "bigint", "p": "double", "mcs": "bigint", "label": "string"}
     rows = sorted(map(tuple, df.collect()))
     assert rows == [(1, 2.5, 3, "a, b"), (2, None, 4, "x")]
 
@@ -101,4 +131,17 @@ def test_types_are_inferred_from_all_rows(spark, tmp_path):
     from citelens.sources.csv import read_csv_inferred
 
     (tmp_path / "x.csv").write_text("id,p\n" + "".join(f"{i},{0.5 if i == 2999 else i}\n" for i in range(3000)))
-    assert dict(read_csv_inferred(spark, str(tmp_path)).dtypes) == {"id": "int", "p": "double"}
+    assert dict(read_csv_inferred(spark, str(tmp_path)).dtypes) == {"id": "bigint", "p": "double"}
+
+
+def test_found_types(spark):
+    columns = {
+        "whole": ["1", "-9223372036854775808", None], "too_large": ["9223372036854775808", "1", None], "padded": [" 1", "2", "3"],
+        "decimal": ["1", ".5", "-2.e-3"], "infinite": ["Infinity", "-inf", "0"], "word": ["1", "2", "x"], "empty": [None] * 3,
+        "zeros": ["0704", "0", "1"], "nan": ["NaN", "1.0", None], "signed": ["+1", "1", "2"], "arabic": ["\u0663", "1", "2"],
+    }
+    text = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} string" for c in columns)).repartition(3)
+    assert found_types(text) == {
+        "whole": "bigint", "too_large": "double", "padded": "string", "decimal": "double", "infinite": "double", "word": "string",
+        "empty": "string", "zeros": "bigint", "nan": "string", "signed": "double", "arabic": "string",
+    }
