@@ -82,8 +82,8 @@ def repeated_keys(
     ``keys`` are column names, or a mapping of helper names to key
     expressions (for keys such as ``lower(arxiv_id)``). Null keys form one
     group. Key counts come from a partial aggregate; the rows are matched
-    back to the repeated keys with a join that deals the rows of each key
-    over several tasks.
+    back to the repeated keys with a join that deals the rows of a frequent
+    key over as many tasks as they need.
     """
     if not isinstance(keys, Mapping):
         keys = {k: F.col(f"`{k}`") for k in keys}
@@ -94,6 +94,6 @@ def repeated_keys(
         .agg(F.count("*").alias(count_column))
         .where(F.col(count_column) > 1)
     )
-    return spread_join(keyed, counts, {n: n for n in names}).select(
+    return spread_join(keyed, counts, {n: n for n in names}, count_column).select(
         *[F.col(f"`{c}`") for c in df.columns], F.col(count_column)
     )

@@ -1,16 +1,19 @@
 """Order statistics over one numeric column without gathering it.
 
-An exact median needs the value at one or two ranks. Instead of sorting
-the whole column into one task, :func:`value_at_rank` narrows a value
-range: each pass counts the values per equal-width bucket of the current
-range with a partial aggregate (at most ``buckets`` rows leave the tasks),
-keeps the bucket that holds the rank, and stops when the rank is the smallest
-or the largest value of its bucket. Each pass strictly shrinks the range, so
-the loop ends, and no task ever holds more than the buckets.
+An exact median needs the values at the two middle ranks (one and the same for
+an odd number of values). Instead of sorting the whole column into one task,
+:func:`middle_values` narrows a value range: each pass counts the values per
+equal-width bucket of the current range with a partial aggregate (at most
+``buckets`` rows leave the tasks) and keeps the bucket that holds both ranks.
+Where they fall into different buckets, they are the largest value of one and
+the smallest of the next. Each pass strictly shrinks the range, so the loop
+ends, and no task ever holds more than the buckets.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,39 +25,33 @@ def _values(df: DataFrame, column: str) -> DataFrame:
     return df.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
 
 
-def value_at_rank(
-    values: DataFrame,
-    rank: int,
-    lo: float,
-    hi: float,
-    buckets: int = BUCKETS,
-) -> float:
-    """The ``rank``-th smallest (0-based) of the values of column
-    ``x`` in ``values``, all of which lie in ``[lo, hi]``."""
+def middle_values(
+    values: DataFrame, low: int, high: int, lo: float, hi: float, buckets: int = BUCKETS
+) -> tuple[float, float]:
+    """The ``low``-th and ``high``-th smallest (0-based, equal or adjacent) of
+    the finite values of column ``x``, all of which lie in ``[lo, hi]``."""
     below = 0
-    x = F.col("x")
     while lo < hi:
-        bucket = F.least(
-            F.floor((x - F.lit(lo)) / F.lit(hi - lo) * buckets), F.lit(buckets - 1)
-        ).cast("int")
+        scale = 1.0 if math.isfinite(hi - lo) else 0.5  # a range too wide for a double is halved
+        place = (F.col("x") * scale - lo * scale) / (hi * scale - lo * scale) * buckets
         stats = (
-            values.where(x.between(lo, hi))
-            .groupBy(bucket.alias("b"))
+            values.where(F.col("x").between(lo, hi))
+            .groupBy(F.least(F.floor(place), F.lit(buckets - 1)).cast("int").alias("b"))
             .agg(F.count("*").alias("c"), F.min("x").alias("mn"), F.max("x").alias("mx"))
             .orderBy("b")
             .collect()
         )
-        seen = below
+        found = {}
         for row in stats:
-            if rank < seen + row["c"]:
-                break
-            seen += row["c"]
-        if rank == seen:
-            return row["mn"]
-        if rank == seen + row["c"] - 1:
-            return row["mx"]
-        lo, hi, below = row["mn"], row["mx"], seen
-    return lo
+            first, last = below, below + row["c"] - 1
+            found |= {rank: value for rank, value in ((first, row["mn"]), (last, row["mx"])) if rank in (low, high)}
+            if first <= low <= last:
+                lo, hi, start = row["mn"], row["mx"], first
+            below = last + 1
+        if low in found and high in found:
+            return found[low], found[high]
+        below = start
+    return lo, lo
 
 
 def exact_median(
@@ -63,17 +60,24 @@ def exact_median(
     buckets: int = BUCKETS,
 ) -> tuple[int, float | None]:
     """``(n, median)`` of the non-null, non-NaN values; the median is the
-    mean of the two middle values when ``n`` is even, None when ``n`` is 0."""
+    mean of the two middle values when ``n`` is even, None when ``n`` is 0.
+    Infinite values count and take their place at the ends."""
+    infinite = float("inf")
     values = _values(df, column)
-    row = values.agg(F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-    n = row["n"]
-    if n == 0:
+    finite = F.when(F.abs("x") < infinite, F.col("x"))
+    row = values.agg(
+        F.count("*").alias("n"), F.count(F.when(F.col("x") == -infinite, 1)).alias("lowest"),
+        F.count(finite).alias("finite"), F.min(finite).alias("lo"), F.max(finite).alias("hi"),
+    ).first()
+    if row["n"] == 0:
         return 0, None
-    low_rank, high_rank = (n - 1) // 2, n // 2
-    args = (row["lo"], row["hi"], buckets)
-    a = value_at_rank(values, low_rank, *args)
-    b = a if high_rank == low_rank else value_at_rank(values, high_rank, *args)
-    return n, (a + b) / 2
+    ranks = [r - row["lowest"] for r in ((row["n"] - 1) // 2, row["n"] // 2)]
+    ends = [-infinite if r < 0 else infinite if r >= row["finite"] else None for r in ranks]
+    inner = [r for r, end in zip(ranks, ends) if end is None]
+    if inner:
+        found = middle_values(values.where(F.abs("x") < infinite), inner[0], inner[-1], row["lo"], row["hi"], buckets)
+        ends = [value if end is None else end for value, end in zip(found, ends)]
+    return row["n"], ends[0] / 2 + ends[1] / 2 if ends[0] != ends[1] else ends[0]
 
 
 def approx_median(df: DataFrame, column: str, relative_error: float = 0.001) -> DataFrame:

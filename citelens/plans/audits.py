@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from citelens.functions.checks import require_columns
 from citelens.functions.dates import ISO_DATE_TEXT, is_iso_date_text
-from citelens.operators.joins import spread_join
 from citelens.operators.duplicates import duplicate_copies, duplicate_summary, repeated_keys
 from citelens.operators.profile import column_profile
 from citelens.schemas import ARTICLES, CITATIONS
@@ -72,13 +71,12 @@ def orphan_citations(articles: DataFrame, citations: DataFrame) -> DataFrame:
     """Citation rows (all, as given) whose lower-cased id matches no
     article's lower-cased id; a null id never matches.
 
-    The orphan ids are found among the distinct cited ids; then their rows
-    are fetched by a join that deals the rows of an id over several tasks.
+    One scan of both tables. Both sides of the join are plain scans, so
+    adaptive execution splits an id that holds a large share of the rows.
     """
-    ids = articles.select(F.lower("arxiv_id").alias("_id")).distinct()
-    cited = citations.select(*CITATIONS).withColumn("_id", F.lower("arxiv_id"))
-    orphans = cited.select("_id").distinct().join(ids, "_id", "left_anti")
-    return spread_join(cited, orphans, {"_id": "_id"}).select(*CITATIONS)
+    ids = articles.select(F.lower("arxiv_id").alias("_id"))
+    cited = citations.select(*CITATIONS)
+    return cited.join(ids, F.lower(cited["arxiv_id"]) == ids["_id"], "left_anti")
 
 
 def repeated_article_ids(articles: DataFrame) -> DataFrame:

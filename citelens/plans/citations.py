@@ -204,17 +204,14 @@ def window_summary(days: DataFrame) -> DataFrame:
     )
 
 
-def merge_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The window summary of two disjoint citation batches' union."""
-    def add(c: str) -> Column:
-        return F.coalesce(a[c], F.lit(0)) + F.coalesce(b[c], F.lit(0))
-
-    return a.join(b, a["arxiv_id"] == b["arxiv_id"], "full").select(
-        F.coalesce(a["arxiv_id"], b["arxiv_id"]).alias("arxiv_id"),
-        add("preprint_total").alias("preprint_total"),
-        add("postprint_total").alias("postprint_total"),
-        (F.coalesce(a["in_window"], F.lit(False)) | F.coalesce(b["in_window"], F.lit(False))).alias("in_window"),
-        F.least(a["window_first"], b["window_first"]).alias("window_first"),
+def merged_summaries(parts: DataFrame) -> DataFrame:
+    """The window summary of disjoint citation batches' union, from the rows of
+    their summaries."""
+    return parts.groupBy("arxiv_id").agg(
+        F.sum("preprint_total").alias("preprint_total"),
+        F.sum("postprint_total").alias("postprint_total"),
+        F.max("in_window").alias("in_window"),
+        F.min("window_first").alias("window_first"),
     )
 
 

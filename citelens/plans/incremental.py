@@ -3,22 +3,24 @@
 Instead of recomputing from every citation row, a store keeps one window
 summary row per cited eligible article (both window totals, the in-window
 flag and the earliest in-window row with a DOI). Each arriving batch of raw
-citation rows is summarised with the same plan as the full job and merged
-into the stored summary by ``arxiv_id`` (sums add, flags OR, earliest rows
-take the minimum), so the table after all batches equals the full job's.
+citation rows is summarised with the same plan as the full job and stored
+beside the others; merged by ``arxiv_id``, they equal the full job's.
 
 Layout below the store folder:
 
-- ``state/<id>/``: one complete summary per applied batch, never changed
-  after it is written;
-- ``ledger/``: one small Parquet file per applied batch naming the batch
-  and its state folder. A batch already in the ledger is skipped, so
-  re-applying it changes nothing, and a summary written by a run that
-  stopped before its ledger entry is simply never read.
-
-Each merge rewrites the summary (one row per cited article), a full outer
-join of two tables already keyed by ``arxiv_id``; the citation batch
-itself is collapsed per article day before it is shuffled.
+- ``parts/<id>/``: summaries of one or more batches, never changed after they
+  are written. A batch writes only the articles that it cites. When
+  ``MERGED_PARTS`` parts of one level are there, they are merged into one of
+  the next, so a batch doesn't rewrite the table, an article is rewritten once
+  a level, and the number of parts grows with the logarithm of the batches;
+- ``ledger/``: one small Parquet file per applied batch, naming the batch and
+  the parts that make up the table from then on. A batch already in the ledger
+  is skipped, so re-applying it changes nothing, and a part written by a run
+  that stopped before its ledger entry is simply never read.
+
+Reading merges the parts (sums add, flags OR, earliest rows take the minimum)
+with a partial aggregate. Parts that a later one replaced stay until someone
+removes them; :meth:`CitationStore.replaced` names them.
 """
 
 from __future__ import annotations
@@ -27,19 +29,13 @@ import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
 from citelens.plans import citations as cz
 from citelens.session import path_exists
 from citelens.sources.sinks import write_parquet
 
-LEDGER_SCHEMA = StructType(
-    [
-        StructField("sequence", LongType(), False),
-        StructField("batch_id", StringType(), False),
-        StructField("state", StringType(), False),
-    ]
-)
+LEDGER_SCHEMA = "sequence bigint, batch_id string, parts array<struct<level: int, path: string>>"
+
+MERGED_PARTS = 8  # so many parts of a level become one
 
 
 class CitationStore:
@@ -64,8 +60,22 @@ class CitationStore:
         return self._ledger().select("sequence", "batch_id")
 
     def summary(self) -> DataFrame | None:
+        """The window summary of all merged batches, one row per article."""
         latest = self._latest()
-        return self.spark.read.parquet(latest["state"]) if latest else None
+        return self._merged([part["path"] for part in latest["parts"]]) if latest else None
+
+    def replaced(self) -> DataFrame:
+        """``path`` of every part that the table no longer reads."""
+        latest = self._latest()
+        parts = self._ledger().select(F.explode("parts").alias("part")).select("part.path").distinct()
+        return parts.where(~F.col("path").isin([part["path"] for part in latest["parts"]])) if latest else parts
+
+    def _merged(self, paths: list[str]) -> DataFrame:
+        parts = self.spark.read.schema(cz.SUMMARY_SCHEMA).parquet(*paths)
+        return parts if len(paths) == 1 else cz.merged_summaries(parts)
+
+    def _write(self, summary: DataFrame) -> str:
+        return write_parquet(summary, f"{self.folder}/parts/{uuid.uuid4().hex}")
 
     def apply(
         self, articles: DataFrame, batch: DataFrame, batch_id: str, cohort: DataFrame | None = None
@@ -83,10 +93,11 @@ class CitationStore:
             cohort = cz.cohort_of(articles)
         incoming = cz.window_summary(cz.cohort_days(cohort, cz.clean_citations(batch)))
         latest = self._latest()
-        current = self.spark.read.parquet(latest["state"]) if latest else None
-        merged = incoming if current is None else cz.merge_summaries(current, incoming)
-        state = write_parquet(merged, f"{self.folder}/state/{uuid.uuid4().hex}")
-        entry = self.spark.createDataFrame([((latest["sequence"] if latest else 0) + 1, batch_id, state)], LEDGER_SCHEMA)
+        parts = [tuple(part) for part in latest["parts"]] if latest else []
+        parts.append((0, self._write(incoming)))
+        while len(same := [path for level, path in parts if level == parts[-1][0]]) >= MERGED_PARTS:
+            parts = [*parts[: -len(same)], (parts[-1][0] + 1, self._write(self._merged(same)))]
+        entry = self.spark.createDataFrame([((latest["sequence"] if latest else 0) + 1, batch_id, parts)], LEDGER_SCHEMA)
         write_parquet(entry.coalesce(1), f"{self.folder}/ledger", mode="append")
         return True
 

@@ -21,10 +21,12 @@ avoids that bound for large cohorts by merging each micro-batch into a
 citation store with the batch plan.
 
 Output: in update mode each micro-batch writes only the articles it
-changed, appended under ``<output>/updates`` and tagged with the batch id.
-A batch re-run after a failure writes the same rows again under the same
-id, so :func:`read_stream_totals`, which takes each article's row from its
-latest batch, gives the same table either way.
+changed, appended under ``<output>/updates/batch_id=<n>``. A batch re-run after
+a failure writes the same rows again under the same id, so
+:func:`read_stream_totals`, which takes each article's row from its latest
+batch, gives the same table either way. Every ``COMPACTED_BATCHES`` batches the
+latest rows are written together below ``<output>/compacted``, and readers need
+only that copy and the updates after it; older updates can be removed.
 """
 
 from __future__ import annotations
@@ -49,6 +51,10 @@ CITATIONS_DDL = ", ".join(f"{c} {t}" for c, t in CITATIONS.items())
 BROADCAST_BYTES = 64 * 1024**2
 
 
+# The update log is compacted after so many micro-batches.
+COMPACTED_BATCHES = 50
+
+
 def stored_cohort(
     spark: SparkSession, articles: DataFrame, output: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> tuple[DataFrame, bool]:
@@ -101,7 +107,9 @@ def first_year_stream(
     summary = cz.window_summary(days)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(updates)
+        batch.write.mode("append").parquet(f"{updates}/batch_id={batch_id}")
+        if (batch_id + 1) % COMPACTED_BATCHES == 0:
+            compact_updates(batch.sparkSession, output, batch_id)
 
     writer = summary.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if available_now:
@@ -127,14 +135,12 @@ def first_year_stream_to_store(
     For cohorts too large to broadcast. Each micro-batch runs the batch
     plan: its rows are collapsed per article day before they are shuffled,
     so a hot article costs at most its distinct citation days whatever the
-    micro-batch size, and the merge is a full outer join of two tables with
-    one row per article. The checkpoint folder and micro-batch id together
+    micro-batch size, and only the articles it cites are written. The checkpoint folder and micro-batch id together
     are the store's batch id, so a micro-batch re-run after a failure is
     skipped, while a stream started with a new checkpoint over the same
     store is not mistaken for the old one. A new checkpoint reads the
     source folder from its start, so give it only files the store has not
-    merged yet. Each merge rewrites the
-    summary; read the table with ``CitationStore(spark, store_folder).table``.
+    merged yet. Read the table with ``CitationStore(spark, store_folder).table``.
     """
     reader = spark.readStream.schema(CITATIONS_DDL)
     if files_per_batch:
@@ -154,18 +160,36 @@ def first_year_stream_to_store(
     return writer.start()
 
 
+def latest_updates(spark: SparkSession, output: str) -> DataFrame | None:
+    """``arxiv_id``, ``batch_id`` and ``s``, the latest summary of every
+    article in the update log; None before the first update."""
+    folder = output.rstrip("/")
+    if not path_exists(spark, f"{folder}/updates"):
+        return None
+    updates = spark.read.schema(f"{cz.SUMMARY_SCHEMA}, batch_id bigint").parquet(f"{folder}/updates")
+    summary = F.struct(*[c for c in updates.columns if c not in ("arxiv_id", "batch_id")])
+    rows = updates.select("arxiv_id", "batch_id", summary.alias("s"))
+    if path_exists(spark, f"{folder}/compacted/log"):
+        last = spark.read.parquet(f"{folder}/compacted/log").orderBy(F.desc("batch_id")).first()
+        rows = rows.where(F.col("batch_id") > last["batch_id"]).unionByName(spark.read.parquet(last["path"]))
+    return rows.groupBy("arxiv_id").agg(F.max("batch_id").alias("batch_id"), F.max_by("s", "batch_id").alias("s"))
+
+
+def compact_updates(spark: SparkSession, output: str, batch_id: int) -> None:
+    """Write the latest summaries up to ``batch_id`` together. Readers see the
+    copy once its line is in the log, so a run that stops before changes nothing."""
+    folder = f"{output.rstrip('/')}/compacted"
+    path = write_parquet(latest_updates(spark, output), f"{folder}/{uuid.uuid4().hex}")
+    entry = spark.createDataFrame([(batch_id, path)], "batch_id bigint, path string")
+    write_parquet(entry.coalesce(1), f"{folder}/log", mode="append")
+
+
 def read_stream_totals(spark: SparkSession, articles: DataFrame, output: str) -> DataFrame:
     """The first-year table as of the last written micro-batch: each
     article's latest summary row, attached to the whole cohort."""
-    path = f"{output.rstrip('/')}/updates"
-    if not path_exists(spark, path):
-        return cz.finish(cz.cohort_of(articles), spark.createDataFrame([], cz.SUMMARY_SCHEMA))
-    updates = spark.read.parquet(path)
-    columns = [c for c in updates.columns if c not in ("arxiv_id", "batch_id")]
-    latest = updates.groupBy("arxiv_id").agg(
-        F.max_by(F.struct(*columns), "batch_id").alias("s")
-    ).select("arxiv_id", "s.*")
-    return cz.finish(cz.cohort_of(articles), latest)
+    latest = latest_updates(spark, output)
+    summary = spark.createDataFrame([], cz.SUMMARY_SCHEMA) if latest is None else latest.select("arxiv_id", "s.*")
+    return cz.finish(cz.cohort_of(articles), summary)
 
 
 def write_stream_totals(

@@ -69,6 +69,15 @@ def test_exact_median_matches_numpy_when_narrowing(spark, values):
     assert median == np.median(values)
 
 
+@pytest.mark.parametrize("values", [
+    [math.inf, 1.0, 2.0, 7.0], [1.0, math.inf], [math.inf] * 3, [-math.inf, 1.0, 4.0, math.inf], [-math.inf, -math.inf, 5.0],
+    [-1.7e308, 1.7e308, 1.0, 2.0], [3.0, math.inf, math.inf], [5e-324, 0.0, 1e-320],
+])
+def test_exact_median_with_infinite_and_extreme_values(spark, values):
+    df = spark.createDataFrame([(v,) for v in [*values, math.nan, None]], "x double")
+    assert exact_median(df, "x", buckets=4) == (len(values), np.median(values))
+
+
 def test_approx_median_rank_within_tolerance(spark):
     values = [float(v) for v in np.random.default_rng(7).lognormal(size=5000)]
     df = spark.createDataFrame([(v,) for v in values], "x double")

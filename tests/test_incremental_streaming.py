@@ -37,6 +37,23 @@ def test_store_merges_batches_and_skips_repeats(spark, odd):
     assert sorted_rows(store.table(articles)) == expected
 
 
+def test_store_merges_parts_and_rewrites_little(spark, small, monkeypatch):
+    from citelens.plans import incremental
+
+    monkeypatch.setattr(incremental, "MERGED_PARTS", 3)
+    articles = read_table(spark, small, "articles")
+    citations = read_table(spark, small, "citations").where("cit_day < 400").repartition(1)
+    store = CitationStore(spark, new_work_path(spark, "test-parts"))
+    cohort = cz.cohort_of(articles).select("arxiv_id", "preprint_date", "publication_date").checkpoint()
+    slot = F.pmod(F.xxhash64("date", "cit_day"), F.lit(10))
+    for i in range(10):
+        store.apply(articles, citations.where(slot == i), f"part-{i}", cohort=cohort)
+    # Ten batches: one part of nine, and the last one.
+    assert [part["level"] for part in store._latest()["parts"]] == [2, 0]
+    assert store.replaced().count() == 8 and not store.apply(articles, citations, "part-4", cohort=cohort)
+    assert sorted_rows(store.table(articles)) == sorted_rows(cz.first_year_citations(articles, citations))
+
+
 def _arrive(df, inbox):
     df.coalesce(1).write.mode("append").parquet(inbox)
 
@@ -59,6 +76,24 @@ def test_first_year_stream_survives_restart(spark, small):
         first_year_stream(spark, articles, inbox, f"{work}/new-checkpoint", output)
 
 
+def test_update_log_is_compacted(spark, small, monkeypatch):
+    from citelens.streaming import citations as stream
+
+    monkeypatch.setattr(stream, "COMPACTED_BATCHES", 2)
+    articles, raw = read_table(spark, small, "articles"), read_raw(spark, small, "citations")
+    work = new_work_path(spark, "test-compaction")
+    for i in range(5):
+        _arrive(raw.where(F.pmod(F.xxhash64("date", "cit"), F.lit(5)) == i), f"{work}/inbox")
+    first_year_stream(spark, articles, f"{work}/inbox", f"{work}/checkpoint", f"{work}/output", files_per_batch=1).awaitTermination()
+    log = spark.read.parquet(f"{work}/output/compacted/log")
+    assert sorted(r["batch_id"] for r in log.collect()) == [1, 3]
+    expected = sorted_rows(cz.first_year_citations(articles, read_table(spark, small, "citations")))
+    assert sorted_rows(read_stream_totals(spark, articles, f"{work}/output")) == expected
+    # A compacted batch that runs again changes nothing.
+    stream.compact_updates(spark, f"{work}/output", 3)
+    assert sorted_rows(read_stream_totals(spark, articles, f"{work}/output")) == expected
+
+
 def test_dedup_stream_matches_batch(spark, small):
     raw = read_raw(spark, small, "authorships")
     work = new_work_path(spark, f"test-dedup-{uuid.uuid4().hex[:6]}")

@@ -145,6 +145,24 @@ def test_joins_deal_a_hot_key_over_tasks(spark):
     assert len(sizes) >= 6 and max(r["count"] for r in sizes) < 1500
 
 
+def test_equal_rows_of_one_key_are_dealt_over_tasks(spark):
+    from citelens.operators.joins import spread_join
+
+    rows = spark.range(10_000).selectExpr("'hot' AS k").unionByName(spark.range(50).selectExpr("concat('k', id) AS k"))
+    keyed = rows.groupBy("k").count()
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    before = {name: spark.conf.get(name) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        for size in ("count", None):
+            sizes = spread_join(rows, keyed, {"k": "k"}, size, shares=100).where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+            assert sum(r["count"] for r in sizes) == 10_000 and len(sizes) > 20 and max(r["count"] for r in sizes) < 1500
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_a_repeated_eligible_id_stops_the_job_under_any_join(spark):
     row = ("A1", "10.9/x", "s", "2013-01-01", "2014-06-01", 400.0, 0, 0)
     articles = spark.createDataFrame([row, ("a1", *row[1:])], ARTICLE_SCHEMA)
