@@ -85,7 +85,8 @@ class ByteBpe:
         for token in self.ids:
             self.longest[token[:2]] = max(len(token), self.longest.get(token[:2], 1))
         self.seen_keys, self.seen_bad = np.empty(0, np.int64), np.empty(0, bool)
-        self.cache = WordCache(self.encode_words)
+        special = {token: np.array([i], dtype="<u4").tobytes() for token, i in self.special.items()}
+        self.cache = WordCache(self.encode_words, fixed=special)
 
     @staticmethod
     def _border_parts(child: np.ndarray, made: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -185,7 +186,6 @@ class ByteBpe:
         found = [s for s in self.special if s in text]
         if not found:
             return WORDS.findall(text)
-        self.cache.known.update({s: np.array([self.special[s]], dtype="<u4").tobytes() for s in found})
         border = "|".join(map(regex.escape, sorted(found, key=len, reverse=True)))
         parts = regex.split(f"({border})", text)
         return [w for k, part in enumerate(parts) for w in ([part] if k % 2 else WORDS.findall(part))]

@@ -1,13 +1,18 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
 Exact repeats go by hash. Near repeats may differ in more characters the longer
-they are: the shorter line of two sets the number of edits. To find them, a line is cut into one segment
-more than the edits allowed: two lines within that distance share at least
-one whole segment, at nearly the same place. Segments of each line are
-indexed by length, place and content, every line looks up its substrings that
-could match a segment of an equally long or shorter line, and only lines that
-meet there, with letter counts that the edits allow, are compared by their
-edit distance.
+they are: the shorter line of two sets the number of edits. To find them, a line
+is cut into one segment more than the edits allowed, so two lines within that
+distance share at least one whole segment. Lines of a class of lengths have
+equally long segments. The first ones are counted from the start of a line and
+the others from its end: of two near lines, some segment is whole and has no
+more edits before it (or behind it, if counted from the end) than segments. So
+it lies aside by no more than that number, and a line looks up few substrings
+for all lengths of a class.
+
+Every different line is indexed once, by the length class, number and content of
+its segments, and looks up its own substrings there. Lines that meet, with
+letter counts that the edits allow, are compared by their edit distance.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelens.llm.storage import stored
+from citelens.llm.storage import stored_without_shuffles
 
 CHARS_PER_EDIT = 24
 MAX_EDITS = 6  # a changed word
@@ -23,54 +28,59 @@ MIN_CHARS = 24
 LETTERS = "etaoin"  # frequent ones, for a first comparison of two lines
 
 
-def allowed_edits(size: Column, edits: int | None) -> Column:
-    """``edits``, or by default one for every ``CHARS_PER_EDIT`` characters of
-    a line, from one to ``MAX_EDITS``."""
-    if edits is not None:
-        return F.lit(edits)
-    return F.least(F.lit(MAX_EDITS), F.greatest(F.lit(1), F.floor(size / CHARS_PER_EDIT))).cast("int")
-
-
-def moves(edits: int, more: int) -> Column:
-    """The segments of a line, with the number of characters that each can lie
-    aside in a line longer by ``more``: up to ``segment`` of them and, seen
-    from the end, up to ``edits - segment``; both bounds must hold."""
-    found = [
-        F.struct(F.lit(i).alias("segment"), F.lit(aside).alias("aside"))
-        for i in range(edits + 1)
-        for aside in range(max(-i, more - (edits - i)), min(i, more + (edits - i)) + 1)
-        if more <= edits
-    ]
-    return F.array(*found).cast("array<struct<segment:int,aside:int>>")
-
-
-def segments(line: Column, size: Column, edits: int | None) -> Column:
-    """The places where ``line`` can meet a near line, as an array of
-    ``place`` (a hash of length, segment number and content), ``own``, true
-    for the line's own segments, and ``edits``, which the shorter line allows."""
-    most = MAX_EDITS if edits is None else edits
-
-    def cut(more: int) -> Column:
-        shorter = size - more
-        allowed = allowed_edits(shorter, edits)
-        return F.struct(shorter.alias("size"), allowed.alias("edits"), F.floor(shorter / (allowed + 1)).cast("int").alias("width"))
+def length_class(size: Column) -> Column:
+    return F.floor(size / CHARS_PER_EDIT).cast("int")
 
-    def places(more: int) -> Column:
-        def of_line(x: Column) -> Column:
-            wider = (x["edits"] + 1) * (x["width"] + 1) - x["size"]  # the number of the first segment that is one wider
 
-            def place(move: Column) -> Column:
-                i = move["segment"]
-                start = x["width"] * i + F.greatest(F.lit(0), i - wider) + 1 + move["aside"]
-                content = F.substring(line, start, x["width"] + (i >= wider).cast("int"))
-                own = F.lit(more == 0) & (move["aside"] == 0)
-                return F.struct(F.xxhash64(x["size"], i, content).alias("place"), own.alias("own"), x["edits"].alias("edits"))
+def allowed_edits(length: Column, edits: int | None) -> Column:
+    """``edits``, or by default one for every ``CHARS_PER_EDIT`` characters of
+    a line, from one to ``MAX_EDITS``; ``length`` is the line's length class."""
+    return F.lit(edits) if edits is not None else F.least(F.lit(MAX_EDITS), F.greatest(F.lit(1), length))
+
+
+def lookups(edits: int) -> Column:
+    """The substrings a line looks up: the ``segment`` they may equal, whether
+    it is counted from the end, the segments before it (``steps``), and the
+    characters it may lie aside."""
+    from_start = edits // 2 + 1
+    sides = [(i, False, i) for i in range(from_start)] + [(from_start + i, True, i) for i in range(edits + 1 - from_start)]
+    names = ("segment", "from_end", "steps", "aside")
+    return F.array(*[
+        F.struct(*[F.lit(value).alias(name) for name, value in zip(names, (segment, from_end, steps, aside))])
+        for segment, from_end, steps in sides for aside in range(-steps, steps + 1)
+    ])
+
+
+def places(line: Column, size: Column, letters: Column, edits: int | None, min_chars: int) -> Column:
+    """Where ``line`` can meet a near line, as an array of ``place`` (a hash of
+    length class, segment number and content) and ``mark``: its letter counts,
+    the edits allowed there (three bits) and, in the last bit, whether it is a
+    segment of the line itself."""
+    most = MAX_EDITS if edits is None else edits
+    own = length_class(size)
+    # A line just above the border of its class can also be near a shorter one.
+    below = (size - allowed_edits(own - 1, edits) < own * CHARS_PER_EDIT) & (own * CHARS_PER_EDIT > min_chars)
+    classes = F.when(below, F.array(own, own - 1)).otherwise(F.array(own))
+
+    def cut(length: Column) -> Column:
+        allowed = allowed_edits(length, edits)
+        least = F.greatest(length * CHARS_PER_EDIT, F.lit(min_chars))
+        return F.struct(
+            length.alias("length"), allowed.alias("edits"), F.floor(least / (allowed + 1)).cast("int").alias("width"),
+            (length == own).alias("own"),
+        )
 
-            return F.transform(F.element_at(F.array(*[moves(e, more) for e in range(most + 1)]), x["edits"] + 1), place)
+    def of_class(x: Column) -> Column:
+        def place(m: Column) -> Column:
+            start = F.when(m["from_end"], size - (m["steps"] + 1) * x["width"]).otherwise(m["steps"] * x["width"]) + m["aside"]
+            content = F.substring(line, start + 1, x["width"])
+            is_own = (x["own"] & (m["aside"] == 0)).cast("long")
+            mark = F.shiftleft(letters, 4).bitwiseOR(F.shiftleft(x["edits"].cast("long"), 1)).bitwiseOR(is_own)
+            return F.struct(F.xxhash64(x["length"], m["segment"], content).alias("place"), mark.alias("mark"))
 
-        return F.flatten(F.transform(F.array(cut(more)), of_line))  # the cut is computed once for all its places
+        return F.transform(F.element_at(F.array(*[lookups(e) for e in range(most + 1)]), x["edits"] + 1), place)
 
-    return F.flatten(F.array(*[places(more) for more in range(most + 1)]))
+    return F.flatten(F.transform(F.transform(classes, cut), of_class))
 
 
 def letter_counts(line: Column) -> Column:
@@ -82,61 +92,64 @@ def letter_counts(line: Column) -> Column:
     return packed
 
 
-def counts_allow(a: Column, b: Column, edits: Column) -> Column:
-    """Whether letter counts differ by no more than that many edits can make
-    them: each changes two counts by one at most."""
+def marks_allow(a: Column, b: Column) -> Column:
+    """Whether one of two marks is of a line's own segment, and their letter
+    counts differ by no more than the edits can make them: each changes two
+    counts by one at most."""
     difference = F.lit(0).cast("long")
     for i in range(len(LETTERS)):
-        x, y = (F.shiftright(c, 10 * i).bitwiseAND(F.lit(1023).cast("long")) for c in (a, b))
+        x, y = (F.shiftright(mark, 10 * i + 4).bitwiseAND(F.lit(1023).cast("long")) for mark in (a, b))
         difference = difference + F.abs(x - y)
-    return difference <= edits * 2
-
-
-def lines_to_keep(docs: DataFrame, key: str, text: str, edits: int | None, min_chars: int) -> DataFrame:
-    """``key`` and ``own``: hashes of the lines that each document keeps."""
-    rows = docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("at", "line"))
-    rows = rows.where(F.trim("line") != "").withColumn("id", F.xxhash64("line"))
-    firsts = stored(
-        rows.groupBy("id", F.hash("line").alias("more")).agg(F.min("key").alias("key"), F.min_by("at", "key").alias("at")), "lines"
-    )
-    places = (
-        rows.withColumn("size", F.char_length("line")).where(F.col("size") >= min_chars)
-        .withColumn("letters", letter_counts(F.col("line")))  # before the explosion, so once a line
-        .select("id", "letters", F.explode(segments(F.col("line"), F.col("size"), edits)).alias("s"))
-        .select("s.place", "s.own", "s.edits", "id", "letters").distinct()
-    )
-    own = places.where("own").select("place", "edits", F.col("id").alias("a"), F.col("letters").alias("letters_a"))
-    met = places.select("place", F.col("id").alias("b"), F.col("letters").alias("letters_b"))
-    pairs = own.join(met, "place").where((F.col("a") != F.col("b")) & counts_allow(F.col("letters_a"), F.col("letters_b"), F.col("edits")))
-    order = F.struct("key", "at", "id")
-    first = firsts.groupBy("id").agg(F.min(order).alias("first"))
-    pairs = (
-        pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        .join(first.select(F.col("id").alias("a"), F.col("first").alias("first_a")), "a")
-        .join(first.select(F.col("id").alias("b"), F.col("first").alias("first_b")), "b")
+    own = a.bitwiseOR(b).bitwiseAND(F.lit(1).cast("long")) == 1
+    return own & (difference <= a.bitwiseAND(F.lit(14).cast("long")))
+
+
+def near_pairs(lines: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
+    """``a, b``: the ids of different lines that meet in a place."""
+    sized = lines.select("id", "line", F.char_length("line").alias("size")).where(F.col("size") >= min_chars)
+    sized = sized.withColumn("letters", letter_counts(F.col("line")))
+    found = sized.select("id", F.inline(places(F.col("line"), F.col("size"), F.col("letters"), edits, min_chars)))
+    # Both sides are the same rows, so Spark shuffles them once.
+    a, b = (found.select("place", F.col("id").alias(x), F.col("mark").alias(f"mark_{x}")) for x in "ab")
+    return a.join(b, "place").where((F.col("a") < F.col("b")) & marks_allow(F.col("mark_a"), F.col("mark_b"))).select("a", "b").distinct()
+
+
+def kept_lines(docs: DataFrame, key: str, text: str, edits: int | None, min_chars: int) -> DataFrame:
+    """``key``, ``row`` (a hash of the text) and ``own``: the numbers of the
+    lines, blank ones aside, that each document keeps."""
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("row"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    order = F.struct(F.col("key").isNull().alias("last"), "key", "row", "at")
+    lines = rows.where(F.trim("line") != "").groupBy(F.xxhash64("line").alias("id"), F.hash("line").alias("more")).agg(
+        F.min(order).alias("first"), F.first("line").alias("line")
     )
-    pairs = stored(pairs.select("first_a", "first_b"), "line-pairs")
-    asked = pairs.select(F.explode(F.array("first_a", "first_b")).alias("x")).select("x.key", "x.id").distinct()
-    asked = asked.groupBy("key").agg(F.collect_set("id").alias("ids"))
-    lines = (
-        docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-        .join(asked, "key")
-        .select("ids", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-        .select(F.xxhash64("line").alias("id"), "line", "ids")
-        .where(F.array_contains("ids", F.col("id"))).select("id", "line")
-    )
-    lines = stored(lines.distinct(), "near-lines")
-    allowed = allowed_edits(F.least(F.char_length("a"), F.char_length("b")), edits)
+    lines = stored_without_shuffles(lines.drop("more"), "lines")
+    pairs = stored_without_shuffles(near_pairs(lines, edits, min_chars), "line-pairs")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    asked = stored_without_shuffles(lines.join(asked, "id", "left_semi"), "near-lines")
+    a, b = (asked.select(F.col("id").alias(x), F.struct("first", "line").alias(f"of_{x}")) for x in "ab")
+    one, other = F.col("of_a.line"), F.col("of_b.line")
+    allowed = allowed_edits(length_class(F.least(F.char_length(one), F.char_length(other))), edits)
     close = F.lit(False)
     for e in range(1, MAX_EDITS + 1) if edits is None else [edits]:
-        close = F.when(allowed == e, F.levenshtein("a", "b", e) >= 0).otherwise(close)
-    near = (
-        pairs.join(lines.select(F.col("id").alias("ia"), F.col("line").alias("a")), F.col("first_a.id") == F.col("ia"))
-        .join(lines.select(F.col("id").alias("ib"), F.col("line").alias("b")), F.col("first_b.id") == F.col("ib"))
-        .where(close)
-        .select(F.greatest("first_a", "first_b")["id"].alias("id")).distinct()
-    )
-    return firsts.join(near, "id", "left_anti").groupBy("key").agg(F.collect_set("id").alias("own"))
+        close = F.when(allowed == e, F.levenshtein(one, other, e) >= 0).otherwise(close)
+    later = F.greatest("of_a.first", "of_b.first").alias("first")
+    near = stored_without_shuffles(pairs.join(a, "a").join(b, "b").where(close).select(later).distinct(), "repeated-lines")
+    kept = lines.select("first").join(near, "first", "left_anti")
+    return kept.groupBy("first.key", "first.row").agg(F.collect_list("first.at").alias("own"))
+
+
+def rebuilt(text: Column, own: Column) -> Column:
+    """A text with its ``own`` lines and its blank ones, in order: ``text``,
+    ``n_lines`` before and ``n_kept``."""
+    def build(x: Column) -> Column:
+        blank = F.filter(F.transform(x["lines"], lambda line, i: F.when(F.trim(line) == "", i)), lambda i: i.isNotNull())
+        at = F.array_sort(F.concat(x["own"], blank))
+        kept = F.transform(at, lambda i: F.get(x["lines"], i))
+        return F.struct(F.array_join(kept, "\n").alias("text"), F.size(x["lines"]).alias("n_lines"), F.size(kept).alias("n_kept"))
+
+    # One element, so that the text is split once and not for every line.
+    parts = F.struct(F.split(text, "\n").alias("lines"), F.coalesce(own, F.array().cast("array<int>")).alias("own"))
+    return F.transform(F.when(text.isNotNull(), F.array(parts)), build)[0]
 
 
 def remove_repeated_lines(
@@ -150,29 +163,17 @@ def remove_repeated_lines(
     ``min_chars`` characters are only compared exactly, and blank lines always
     stay. Returns the columns of ``docs`` with the new ``text``, and ``n_lines``
     and ``n_removed``, which replace columns of these names, for every row. A
-    null text stays null. A null key comes after all others, and rows that
-    repeat a key are one document: they keep the same lines.
+    null text stays null. A null key comes after all others. Rows that agree in
+    key and text are one document and keep the same lines; those that only
+    repeat a key come one after another.
     """
-    own = lines_to_keep(docs, key, text, edits, min_chars)
-    joined = docs.drop("n_lines", "n_removed").join(
-        own.select(F.col("key").alias("_key"), F.col("own").alias("_own")), F.col(key).eqNullSafe(F.col("_key")), "left"
+    kept = kept_lines(docs, key, text, edits, min_chars)
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"))
+    same = F.col("doc")[key].eqNullSafe(F.col("key")) & (F.xxhash64(F.col("doc")[text]) == F.col("row"))
+    found = whole.join(kept, same, "left").select("doc", rebuilt(F.col("doc")[text], F.col("own")).alias("new"))
+    return found.select(
+        *[(F.col("new.text") if c == text else F.col("doc")[c]).alias(c) for c in columns],
+        F.coalesce("new.n_lines", F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.col("new.n_lines") - F.col("new.n_kept"), F.lit(0)).cast("long").alias("n_removed"),
     )
-    lines = F.split(text, "\n")
-    hashed = F.transform(lines, lambda x: F.struct(x.alias("line"), F.xxhash64(x).alias("id")))
-    begin = F.struct(
-        F.coalesce("_own", F.array().cast("array<bigint>")).alias("left"), F.array().cast("array<string>").alias("lines")
-    )
-
-    def step(done: Column, x: Column) -> Column:
-        blank, mine = F.trim(x["line"]) == "", F.array_contains(done["left"], x["id"])
-        return F.struct(
-            F.when(~blank & mine, F.array_remove(done["left"], x["id"])).otherwise(done["left"]).alias("left"),
-            F.when(blank | mine, F.concat(done["lines"], F.array(x["line"]))).otherwise(done["lines"]).alias("lines"),
-        )
-
-    kept = F.aggregate(hashed, begin, step, lambda done: done["lines"])
-    counted = joined.withColumns({"_kept": kept, "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long")})
-    return counted.withColumns({
-        text: F.array_join("_kept", "\n"),
-        "n_removed": F.greatest(F.col("n_lines") - F.size("_kept"), F.lit(0)).cast("long"),
-    }).drop("_key", "_own", "_kept")

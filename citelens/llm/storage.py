@@ -6,6 +6,21 @@ from pyspark.sql import DataFrame
 
 from citelens.session import new_work_path
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored_without_shuffles(df: DataFrame, label: str) -> DataFrame:
+    """:func:`stored`, with the shuffle files that the write needed removed at
+    once instead of some time later. For steps that shuffle much, and whose
+    ``df`` isn't used again."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, None)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return stored(df, label)
+    finally:
+        conf.unset(SHUFFLE_CLEANUP) if before is None else conf.set(SHUFFLE_CLEANUP, before)
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.

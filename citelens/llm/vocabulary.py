@@ -27,21 +27,25 @@ class WordCache:
 
     Most words of a corpus repeat, so each is encoded once and a text is the
     concatenation of its words' bytes. The cache starts afresh when it holds
-    ``limit`` words, which bounds its memory and changes no result.
+    ``limit`` words, which bounds its memory and changes no result. ``fixed``
+    are words, such as special tokens, that are never encoded by the rules.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = CACHED_WORDS):
+    def __init__(
+        self, encode: Callable[[list[str]], list[bytes]], limit: int = CACHED_WORDS, fixed: dict[str, bytes] | None = None
+    ):
         self.encode = encode
         self.limit = limit
-        self.known: dict[str, bytes] = {}
+        self.fixed = fixed or {}
+        self.known = dict(self.fixed)
 
     def pack(self, texts: list[list[str]]) -> list[bytes]:
         """The packed ids of each text, given as its list of words."""
         words = set().union(*texts)
         new = words - self.known.keys()
         if new and len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = words
+            self.known = dict(self.fixed)
+            new = words - self.fixed.keys()
         if new:
             ordered = list(new)
             self.known.update(zip(ordered, self.encode(ordered)))
