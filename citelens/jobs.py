@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citelens.operators.profile import column_profile
-from citelens.plans import audits, authors, citations, impact, linking, study
+from citelens.plans import audits, authors, careers, citations, impact, journals, linking, study
 from citelens.session import new_work_path
 from citelens.sources.sinks import write_csv
 from citelens.sources.tables import read_raw, read_table
@@ -300,6 +300,30 @@ def institution_citation_impact(spark: SparkSession, folder: str) -> DataFrame:
     return study.institution_citation_impact(_article_citations(spark, folder).checkpoint(), _authors(spark, folder))
 
 
+def gender_matched_citations(spark: SparkSession, folder: str) -> DataFrame:
+    table = study.article_author_dataset(
+        _article_citations(spark, folder), _authors(spark, folder), _scores(spark, folder, "full")
+    )
+    # The study table is read twice (numbers of citations, articles).
+    return careers.gender_matched_citations(table.checkpoint())
+
+
+def time_to_first_citation(spark: SparkSession, folder: str) -> DataFrame:
+    return careers.time_to_first_citation(_articles(spark, folder), _citations(spark, folder), _authors(spark, folder))
+
+
+def author_careers(spark: SparkSession, folder: str) -> DataFrame:
+    return careers.author_careers(_articles(spark, folder), _authors(spark, folder))
+
+
+def journal_citation_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return journals.journal_citation_effect(_articles(spark, folder), _article_citations(spark, folder))
+
+
+def journal_impact_factors(spark: SparkSession, folder: str) -> DataFrame:
+    return journals.journal_impact_factors(_articles(spark, folder), _citations(spark, folder))
+
+
 # Linking job
 
 

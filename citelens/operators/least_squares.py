@@ -40,14 +40,22 @@ def least_squares(rows: DataFrame, target: str, predictors: list[str]) -> DataFr
     return rows.sparkSession.createDataFrame(found, "term string, coefficient double, std_error double, n bigint")
 
 
+def inverse_products(products: np.ndarray) -> np.ndarray | None:
+    """The inverse of predictors' centred sums of products; None if a predictor
+    is constant or follows from the others."""
+    scale = np.sqrt(np.diag(products))
+    if not scale.all() or np.linalg.eigvalsh(products / np.outer(scale, scale))[0] < LEAST_EIGENVALUE:
+        return None
+    return np.linalg.inv(products / np.outer(scale, scale)) / np.outer(scale, scale)
+
+
 def _solve(n: int, means: np.ndarray, spread: np.ndarray) -> tuple[list[float], list[float]] | None:
     """Coefficients and standard errors, the intercept first; the last column
     is the target. None if the predictors are dependent."""
     inner, outer = spread[:-1, :-1], spread[:-1, -1]
-    scale = np.sqrt(np.diag(inner))
-    if not scale.all() or np.linalg.eigvalsh(inner / np.outer(scale, scale))[0] < LEAST_EIGENVALUE:
+    inverse = inverse_products(inner)
+    if inverse is None:
         return None
-    inverse = np.linalg.inv(inner / np.outer(scale, scale)) / np.outer(scale, scale)
     slopes = inverse @ outer
     residual = max(0.0, spread[-1, -1] - slopes @ outer) / (n - len(means))
     at_zero = 1 / n + means[:-1] @ inverse @ means[:-1]
