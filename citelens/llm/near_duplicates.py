@@ -2,11 +2,15 @@
 
 Texts are compared as sets of five-word shingles. A run draws a hash function
 over shingles and sends every set to the node of its smallest shingle, which
-two sets share with a probability equal to their Jaccard similarity. All pairs
-of a node are compared; large nodes are dealt into blocks, and each pair of
-blocks is a cell of its own. Independent runs repeat this until a pair of the
-wanted similarity is missed with a probability under ``1 - recall``, however
-large its nodes are.
+two sets share with a probability equal to their Jaccard similarity. A large
+node is split again, twice over with functions of its own, and so are the large
+ones among these. The sets of the nodes at the ends of these paths are compared
+with each other. Runs repeat this until a pair of the wanted similarity is missed
+with a probability under ``1 - recall``, also if all of its nodes are split.
+
+A node that splitting would not make cheaper, because most of its sets are near
+copies of each other, is compared as it is, in blocks: each pair of blocks is a
+cell of its own.
 
 Sets that are equal are one class from the start. Short sketches discard most
 pairs, and whole shingle sets decide about the others. A pair counts in the
@@ -17,7 +21,9 @@ of near copies doesn't make a row for every pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import count
 from math import ceil, comb, log
 
 import numpy as np
@@ -26,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citelens.llm.components import roots
 from citelens.llm.storage import stored
 from citelens.llm.vocabulary import WordCache, chunks
 
@@ -36,7 +43,10 @@ HASHES = 32
 BLOCK_ROWS = 1024
 SHARED_COLUMNS = 2048
 MIX = np.uint64(0x9E3779B97F4A7C15)
-DRAWN = np.random.default_rng(11).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+SPLITS = 2  # how often a large node at the start of a path, and then its parts, are split again
+BRANCHES = 2  # functions that split one node
+SPLITTERS = 22  # functions for splitting again, shared by all runs
+SHARING = 1.2  # so many times more runs make up for that
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -45,6 +55,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def drawn(n: int) -> np.ndarray:
+    """Factors of ``n`` hash functions."""
+    return np.random.default_rng(11).integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 class Shingler:
     """Shingle sets of texts: hashes of five consecutive lower-case words."""
 
@@ -65,9 +80,10 @@ class Shingler:
         return np.unique(mixed(found))
 
 
-def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
+def signatures(docs: DataFrame, key: str, text: str, functions: int) -> DataFrame:
     """``key``, ``id`` (16 bytes that name the shingle set, null without
-    words), and its smallest value under each drawn hash function."""
+    words), and its smallest value under each of the ``functions``."""
+    factors = drawn(functions)
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +98,7 @@ def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
                         continue
                     name = np.array([mixed(found).sum(dtype=np.uint64), np.bitwise_xor.reduce(found * MIX) + np.uint64(len(found))])
                     ids.append(name.tobytes())
-                    smallest = [(found[i : i + 10_000, None] * DRAWN).min(axis=0) for i in range(0, len(found), 10_000)]
+                    smallest = [(found[i : i + 10_000, None] * factors).min(axis=0) for i in range(0, len(found), 10_000)]
                     least.append(np.min(smallest, axis=0).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), pa.array(ids, pa.binary()), pa.array(least, pa.binary())], ["key", "id", "least"]
@@ -92,16 +108,40 @@ def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(sign, f"key {kind}, id binary, least binary")
 
 
+def meeting(similarity: float) -> float:
+    """The chance that a pair meets in a run in which all its nodes are split."""
+    met = similarity
+    for _ in range(SPLITS):
+        met = similarity * (1 - (1 - met) ** BRANCHES)
+    return met
+
+
 def search_runs(similarity: float, recall: float) -> int:
     """How many runs let a pair of that similarity meet."""
-    return min(HASHES, max(1, ceil(log(1 - recall) / log(1 - similarity))))
+    return max(1, ceil(SHARING * log(1 - recall) / log(1 - meeting(similarity)))) if similarity < 1 else 1
+
+
+def splitter(run, path, runs: int):
+    """The function that leads to a node. The nodes of a run are numbered from
+    its start, 0, and node ``n`` is split into ``2n + 1`` and ``2n + 2``. No two
+    nodes of a run have the same function. Takes numbers or columns."""
+    return runs + (run * 6 + path - 1) % SPLITTERS
+
+
+def path_functions(run: int, path: int, runs: int) -> list[int]:
+    """The functions that two sets must agree in to meet in a node."""
+    found = []
+    while path:
+        found.append(splitter(run, path, runs))
+        path = (path - 1) // BRANCHES
+    return [run, *found]
 
 
 def least_agreement(similarity: float, recall: float) -> int:
     """How many sketch places a pair must agree in to be compared. Runs and
     sketches together miss a pair of that similarity with a probability of at
     most ``1 - recall``."""
-    missed, places = (1 - similarity) ** search_runs(similarity, recall), 0
+    missed, places = (1 - meeting(similarity)) ** search_runs(similarity, recall), 0
     while places < HASHES:
         missed += comb(HASHES, places) * similarity**places * (1 - similarity) ** (HASHES - places)
         if missed > 1 - recall:
@@ -110,23 +150,52 @@ def least_agreement(similarity: float, recall: float) -> int:
     return places
 
 
+def path_ends(sets: DataFrame, runs: int) -> DataFrame:
+    """``id, run, path, node`` for every set and every node that is compared.
+
+    A node of more than ``BLOCK_ROWS`` sets is split again if its parts have at
+    most half as many pairs to compare as the node itself.
+    """
+    start = F.array(*[F.xxhash64(F.lit(r), F.substring("least", r * 8 + 1, 8)) for r in range(runs)])
+    level = sets.select("id", F.posexplode(start).alias("run", "node")).withColumn("path", F.lit(0))
+    ends = []
+    for depth in count():
+        sizes = level.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+        level = stored(level.join(sizes, "node"), "nodes")
+        large = level.where(F.col("n") > BLOCK_ROWS)
+        if depth == SPLITS or large.isEmpty():
+            return reduce(DataFrame.unionByName, [*ends, level.drop("n")])
+        path = F.explode(F.array(*[F.col("path") * BRANCHES + i + 1 for i in range(BRANCHES)]))
+        parts = large.join(sets.select("id", "least"), "id").select("id", "run", "n", F.col("node").alias("above"), "least", path.alias("path"))
+        value = F.substr("least", splitter(F.col("run"), F.col("path"), runs) * 8 + 1, F.lit(8))
+        parts = stored(parts.select("id", "run", "n", "above", "path", F.xxhash64("above", "path", value).alias("node")), "parts")
+        pairs = parts.groupBy("above", "n", "node").agg(F.count("*").cast("double").alias("size"))
+        pairs = pairs.groupBy("above", "n").agg(F.sum(F.col("size") * F.col("size")).alias("pairs"))
+        split = stored(pairs.where(F.col("pairs") * 2 <= F.col("n").cast("double") * F.col("n")).select("above"), "split")
+        ends.append(level.join(split, F.col("node") == F.col("above"), "left_anti").drop("n"))
+        level = parts.join(split, "above").select("id", "run", "path", "node")
+
+
 def cells(sets: DataFrame, runs: int) -> DataFrame:
     """The sets of every cell: ``cell``, ``own`` (whether it compares a block
-    with itself), ``block``, ``run``, ``id``, ``met`` (the smallest values that
-    choose the nodes of all runs) and ``sketch``."""
+    with itself), ``block``, ``run``, ``path``, ``id``, ``met`` (the values that
+    choose the nodes), ``ends`` (for each run, a bit for every node in which the
+    set is compared) and ``sketch``."""
     # One byte of each smallest value is enough to compare two sets roughly.
     sketch = F.concat(*[F.substring("least", i * 8 + 5, 1) for i in range(HASHES)])
-    value = F.array(*[F.substring("least", i * 8 + 1, 8) for i in range(runs)])
-    rows = sets.select("id", F.posexplode(value).alias("run", "value")).select("id", "run", F.xxhash64("run", "value").alias("node"))
+    met = F.concat(*[F.substring("least", i * 8 + 1, 4) for i in range(runs + SPLITTERS)])
+    rows = stored(path_ends(sets, runs), "path-ends")
+    bits = [F.coalesce(F.bit_or(F.when(F.col("run") == r, F.call_function("shiftleft", F.lit(1), "path"))), F.lit(0)) for r in range(runs)]
+    ends = rows.groupBy("id").agg(F.array(*bits).alias("ends"))
     nodes = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     dealt = rows.join(nodes, "node").withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("id", "node"), blocks).cast("int")})
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select(
         F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
-        (F.col("block") == F.col("other")).alias("own"), "block", "run", "id",
+        (F.col("block") == F.col("other")).alias("own"), "block", "run", "path", "id",
     )
-    return dealt.join(sets.select("id", F.substring("least", 1, 8 * runs).alias("met"), sketch.alias("sketch")), "id")
+    return dealt.join(sets.select("id", met.alias("met"), sketch.alias("sketch")).join(ends, "id"), "id")
 
 
 def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,14 +217,32 @@ def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield joined(rest)
 
 
+def met_before(batch: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Tells which pairs of rows meet in an earlier node too."""
+    run, path = batch.column("run").to_numpy(), batch.column("path").to_numpy()
+    met = np.frombuffer(b"".join(batch.column("met").to_pylist()), np.uint32).reshape(len(run), -1)
+    ends = batch.column("ends").flatten().to_numpy().reshape(len(run), -1)
+    runs = ends.shape[1]
+    used = np.bitwise_or.reduce(ends, axis=0)
+    nodes = [(r, p, path_functions(r, p, runs)) for r in range(runs) for p in range(int(used[r]).bit_length()) if used[r] >> p & 1]
+
+    def before(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        agree, found = (met[a] == met[b]).T, np.zeros(len(a), bool)
+        for r, p, functions in nodes:
+            together = agree[functions].all(axis=0) & ((r < run[a]) | ((r == run[a]) & (p < path[a])))
+            found |= together & (ends[a, r] >> p & 1).astype(bool)
+        return found
+
+    return before
+
+
 def sketched_pairs(batch: pa.RecordBatch, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of the pairs of all cells that meet for the first time and
     whose sketches agree in at least ``least`` places."""
-    cell, block, run = (batch.column(c).to_numpy() for c in ("cell", "block", "run"))
+    cell, block = batch.column("cell").to_numpy(), batch.column("block").to_numpy()
     own = batch.column("own").to_numpy(zero_copy_only=False)
-    met = np.frombuffer(b"".join(batch.column("met").to_pylist()), np.uint64).reshape(len(cell), -1)
     sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, HASHES)
-    runs = np.arange(met.shape[1])
+    before = met_before(batch)
     found, at, ahead = [np.empty((2, 0), np.int64)], np.arange(len(cell)), 0
     while len(at):
         ahead += 1
@@ -163,7 +250,7 @@ def sketched_pairs(batch: pa.RecordBatch, least: int) -> tuple[np.ndarray, np.nd
         at = at[cell[at] == cell[at + ahead]]
         a = at[own[at] | (block[at] != block[at + ahead])]
         a = a[np.count_nonzero(sketch[a] == sketch[a + ahead], axis=1) >= least]
-        a = a[~((met[a] == met[a + ahead]) & (runs < run[a, None])).any(axis=1)]
+        a = a[~before(a, a + ahead)] if len(a) else a
         found.append(np.stack([a, a + ahead]))
     a, b = np.concatenate(found, axis=1)
     return a, b
@@ -253,21 +340,13 @@ def linked_sets(sets: DataFrame, docs: DataFrame, key: str, text: str, similarit
 
 def components(linked: DataFrame, firsts: DataFrame) -> DataFrame:
     """``id, class, links`` of every linked id: the smallest document key
-    that links lead to, and the number of its links. Each round passes the
-    smallest key known so far along all links, until none changes."""
-    led = linked.where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    both = stored(led.unionByName(led.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
-    known = linked.groupBy("id").agg(F.sum("links").alias("links"))
-    known = stored(known.join(firsts, "id").select("id", "links", F.col("key").alias("class")), "classes")
-    while True:
-        heard = both.join(known.select(F.col("id").alias("b"), "class"), "b").groupBy(F.col("a").alias("id")).agg(F.min("class").alias("heard"))
-        new = stored(
-            known.join(heard, "id").select("id", "links", F.least("class", "heard").alias("class"), (F.col("heard") < F.col("class")).alias("moved")),
-            "classes",
-        )
-        known = new.drop("moved")
-        if new.where("moved").isEmpty():
-            return known
+    that links lead to, and the number of its links."""
+    led = linked.where("id != leader").select("id", "leader").distinct()
+    led = led.join(firsts.select("id", F.col("key").alias("a")), "id")
+    led = led.join(firsts.select(F.col("id").alias("leader"), F.col("key").alias("b")), "leader").select("a", "b")
+    known = linked.groupBy("id").agg(F.sum("links").alias("links")).join(firsts, "id")
+    found = roots(led).select(F.col("id").alias("key"), "root")
+    return known.join(found, "key", "left").select("id", "links", F.coalesce("root", "key").alias("class"))
 
 
 def near_duplicate_classes(
@@ -282,7 +361,8 @@ def near_duplicate_classes(
     blank, and documents without a key, are alone, with their own key as
     class. Rows that repeat a key are judged by their own text.
     """
-    signed = stored(signatures(docs, key, text), "signatures")
+    functions = max(HASHES, search_runs(similarity, recall) + SPLITTERS)
+    signed = stored(signatures(docs, key, text, functions), "signatures")
     usable = signed.where("id is not null and key is not null")
     sets = stored(usable.groupBy("id").agg(F.min("key").alias("key"), F.first("least").alias("least")), "sets")
     firsts = sets.select("id", "key")
