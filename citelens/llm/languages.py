@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citelens.llm.sampling import hash_bound
 from citelens.llm.vocabulary import chunks
 
 UNDETERMINED = "und"
@@ -106,11 +107,8 @@ def fit(
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], {}, {})
-    step = 1_000_000
-    share = F.create_map(
-        *[x for n in languages for x in (F.lit(n), F.lit(int(min(1.0, documents_per_language / sizes[n]) * step)))]
-    )
-    chosen = rows.where(F.pmod("hash", F.lit(step)) < share[F.col("lang")])
+    bounds = [(F.lit(n), F.lit(hash_bound(documents_per_language, sizes[n])).cast("long")) for n in languages]
+    chosen = rows.where(F.col("hash") <= F.create_map(*[x for pair in bounds for x in pair])[F.col("lang")])
     words = (
         chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
         .groupBy("lang", "word").agg(F.count("*").alias("n"))

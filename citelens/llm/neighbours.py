@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citelens.llm.sampling import hash_bound
 from citelens.llm.storage import stored
 
 SAMPLE_ROWS = 10_000
@@ -205,8 +206,7 @@ def nearest(
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
     rows = stored(rows.groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks")), "vectors")
     total = rows.count()
-    share = min(1.0, SAMPLE_ROWS / max(1, total))
-    picked = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("vector").toArrow()
+    picked = rows.where(F.xxhash64("id") <= hash_bound(SAMPLE_ROWS, total)).select("vector").toArrow()
     sample = unit_rows(picked["vector"].combine_chunks())[1] if picked.num_rows else np.empty((0, 1))
     cells = fit(sample, total, neighbours)
     queries, rows = rows.where("asks").drop("asks"), rows.drop("asks")
