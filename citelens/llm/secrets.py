@@ -14,7 +14,7 @@ matches themselves, laid end to end, give the positions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelens.llm.storage import stored
@@ -31,13 +31,13 @@ MIN_SECRET_CHARS = 8
 MAX_OWNERS = 2
 MAX_REPOSITORIES = 3
 MASK = "[secret]"
-FOUND = "array<struct<start:int,kind:int,finish:int,hash:bigint>>"
+FOUND = "array<struct<kind:int,gap:int,size:int,hash:bigint,enough:boolean>>"
 
 
 def matches(text: Column, kind: int, pattern: str) -> Column:
-    """The leftmost non-overlapping matches of ``pattern`` with positions and
-    a hash of the secret itself."""
-    none = F.array().cast(FOUND)
+    """The leftmost non-overlapping matches of ``pattern``, in order: ``size``,
+    ``gap``, the characters since the match before, a hash of the secret
+    itself, and whether it is long enough."""
     values = F.transform(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         lambda m: F.struct(
@@ -46,18 +46,28 @@ def matches(text: Column, kind: int, pattern: str) -> Column:
         ),
     )
     gaps = F.transform(F.split(text, pattern, -1), F.char_length)
-
-    def step(done: Column, piece: Column) -> Column:
-        start = done["at"] + piece["gap"]
-        finish = start + piece["match"]["size"]
-        one = F.struct(start.alias("start"), F.lit(kind).alias("kind"), finish.alias("finish"), F.xxhash64(piece["match"]["secret"]).alias("hash"))
-        enough = F.char_length(piece["match"]["secret"]) >= MIN_SECRET_CHARS
-        return F.struct(finish.alias("at"), F.when(enough, F.concat(done["found"], F.array(one).cast(FOUND))).otherwise(done["found"]).alias("found"))
-
     # The piece after the last match has no match beside it and is left out.
     pieces = F.filter(F.arrays_zip(gaps.alias("gap"), values.alias("match")), lambda x: x["match"].isNotNull())
-    begin = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, begin, step, lambda done: done["found"])).otherwise(none)
+    found = F.transform(pieces, lambda x: F.struct(
+        F.lit(kind).alias("kind"),
+        x["gap"].alias("gap"),
+        x["match"]["size"].alias("size"),
+        F.xxhash64(x["match"]["secret"]).alias("hash"),
+        (F.char_length(x["match"]["secret"]) >= MIN_SECRET_CHARS).alias("enough"),
+    ))
+    return F.when(text.rlike(pattern), found.cast(FOUND)).otherwise(F.array().cast(FOUND))
+
+
+def placed(found: DataFrame) -> DataFrame:
+    """``row, hash`` and ``span`` (``start, kind, finish, hash``) of every secret
+    of the different rows. Places are running totals over a text's matches, so
+    the time for a text grows with their number and not with its square."""
+    rows = found.where(F.size("found") > 0).groupBy("row").agg(F.first("found").alias("found"))
+    marks = rows.select("row", F.posexplode("found").alias("place", "m")).select("row", "place", "m.*")
+    so_far = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    marks = marks.withColumn("finish", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")).where("enough")
+    start = (F.col("finish") - F.col("size")).alias("start")
+    return marks.select("row", "hash", F.struct(start, "kind", "finish", "hash").alias("span"))
 
 
 def find_secrets(
@@ -87,17 +97,16 @@ def find_secrets(
         F.concat(*[matches(content, i, pattern) for i, pattern in enumerate(KINDS.values())]).alias("found"),
     )
     found = stored(found.withColumn("row", F.xxhash64("key", "found")), "secrets")
-    uses = found.select("row", "owner", "repository", F.explode("found").alias("span"))
+    uses = found.select("owner", "repository", F.explode("found").alias("secret")).where("secret.enough")
     spread = (
-        uses.groupBy(F.col("span.hash").alias("hash"), "owner", "repository").count()
+        uses.groupBy("secret.hash", "owner", "repository").count()
         .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
     copied = (F.col("owners") > max_owners) & (F.col("repositories") > max_repositories)
     verdicts = stored(spread.select("hash", (~copied).alias("live")), "owners")
     judged = (
-        uses.select("row", "span", F.col("span.hash").alias("hash")).distinct()
-        .join(verdicts, "hash")
+        placed(found).join(verdicts, "hash")
         .where((F.col("span.kind") < BASE_KINDS) | F.col("live"))
         .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("span.*", "live"))).alias("spans"))
     )
