@@ -12,12 +12,14 @@ for all lengths of a class.
 
 Every different line is indexed once, by the length class, number and content of
 its segments, and looks up its own substrings there. Lines that meet, with
-letter counts that the edits allow, are compared by their edit distance.
+letter counts that the edits allow, are compared by their edit distance: first
+with the earliest line of each place only, which settles most lines of a large
+group of near copies, and those left over with all earlier lines that they meet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelens.llm.storage import stored_without_shuffles
@@ -51,44 +53,33 @@ def lookups(edits: int) -> Column:
     ])
 
 
-def places(line: Column, size: Column, letters: Column, edits: int | None, min_chars: int) -> Column:
-    """Where ``line`` can meet a near line, as an array of ``place`` (a hash of
-    length class, segment number and content) and ``mark``: its letter counts,
-    the edits allowed there (three bits) and, in the last bit, whether it is a
-    segment of the line itself."""
+def places(sized: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
+    """Where lines can meet near ones: ``place`` (a hash of length class,
+    segment number and content), ``id`` and ``mark``: the letter counts, the
+    edits allowed there (three bits) and, in the last bit, whether it is a
+    segment of the line itself. Takes ``id, line, size, letters``."""
     most = MAX_EDITS if edits is None else edits
-    own = length_class(size)
+    size, own = F.col("size"), length_class(F.col("size"))
     # A line just above the border of its class can also be near a shorter one.
     below = (size - allowed_edits(own - 1, edits) < own * CHARS_PER_EDIT) & (own * CHARS_PER_EDIT > min_chars)
-    classes = F.when(below, F.array(own, own - 1)).otherwise(F.array(own))
-
-    def cut(length: Column) -> Column:
-        allowed = allowed_edits(length, edits)
-        least = F.greatest(length * CHARS_PER_EDIT, F.lit(min_chars))
-        return F.struct(
-            length.alias("length"), allowed.alias("edits"), F.floor(least / (allowed + 1)).cast("int").alias("width"),
-            (length == own).alias("own"),
-        )
-
-    def of_class(x: Column) -> Column:
-        def place(m: Column) -> Column:
-            start = F.when(m["from_end"], size - (m["steps"] + 1) * x["width"]).otherwise(m["steps"] * x["width"]) + m["aside"]
-            content = F.substring(line, start + 1, x["width"])
-            is_own = (x["own"] & (m["aside"] == 0)).cast("long")
-            mark = F.shiftleft(letters, 4).bitwiseOR(F.shiftleft(x["edits"].cast("long"), 1)).bitwiseOR(is_own)
-            return F.struct(F.xxhash64(x["length"], m["segment"], content).alias("place"), mark.alias("mark"))
-
-        return F.transform(F.element_at(F.array(*[lookups(e) for e in range(most + 1)]), x["edits"] + 1), place)
-
-    return F.flatten(F.transform(F.transform(classes, cut), of_class))
+    cut = sized.withColumn("length", F.explode(F.when(below, F.array(own, own - 1)).otherwise(F.array(own))))
+    cut = cut.withColumn("edits", allowed_edits(F.col("length"), edits))
+    # Rows before substrings: Spark compiles expressions over rows, not those over elements of an array.
+    asked = cut.select("*", F.inline(F.element_at(F.array(*[lookups(e) for e in range(most + 1)]), F.col("edits") + 1)))
+    width = F.floor(F.greatest(F.col("length") * CHARS_PER_EDIT, F.lit(min_chars)) / (F.col("edits") + 1)).cast("int")
+    steps = F.when(F.col("from_end"), size - (F.col("steps") + 1) * width).otherwise(F.col("steps") * width)
+    content = F.substring("line", steps + F.col("aside") + 1, width)
+    is_own = ((F.col("length") == own) & (F.col("aside") == 0)).cast("long")
+    mark = F.shiftleft("letters", 4).bitwiseOR(F.shiftleft(F.col("edits").cast("long"), 1)).bitwiseOR(is_own)
+    return asked.select(F.xxhash64("length", "segment", content).alias("place"), "id", mark.alias("mark"))
 
 
 def letter_counts(line: Column) -> Column:
-    """How often each of ``LETTERS`` occurs, ten bits each, at most 1023."""
+    """How often each of ``LETTERS`` occurs, modulo 32, five bits each."""
     packed = F.lit(0).cast("long")
     for i, letter in enumerate(LETTERS):
         n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
-        packed = packed.bitwiseOR(F.shiftleft(F.least(n, F.lit(1023)).cast("long"), 10 * i))
+        packed = packed.bitwiseOR(F.shiftleft(n.bitwiseAND(F.lit(31)).cast("long"), 5 * i))
     return packed
 
 
@@ -98,20 +89,38 @@ def marks_allow(a: Column, b: Column) -> Column:
     counts by one at most."""
     difference = F.lit(0).cast("long")
     for i in range(len(LETTERS)):
-        x, y = (F.shiftright(mark, 10 * i + 4).bitwiseAND(F.lit(1023).cast("long")) for mark in (a, b))
-        difference = difference + F.abs(x - y)
+        x, y = (F.shiftright(mark, 5 * i + 4).bitwiseAND(F.lit(31).cast("long")) for mark in (a, b))
+        difference = difference + F.least(F.abs(x - y), 32 - F.abs(x - y))
     own = a.bitwiseOR(b).bitwiseAND(F.lit(1).cast("long")) == 1
     return own & (difference <= a.bitwiseAND(F.lit(14).cast("long")))
 
 
-def near_pairs(lines: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
-    """``a, b``: the ids of different lines that meet in a place."""
+def shared_places(lines: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
+    """``place, id, mark`` of the places in which different lines meet, with
+    ``first`` and ``first_mark``, the earliest line there."""
     sized = lines.select("id", "line", F.char_length("line").alias("size")).where(F.col("size") >= min_chars)
-    sized = sized.withColumn("letters", letter_counts(F.col("line")))
-    found = sized.select("id", F.inline(places(F.col("line"), F.col("size"), F.col("letters"), edits, min_chars)))
-    # Both sides are the same rows, so Spark shuffles them once.
-    a, b = (found.select("place", F.col("id").alias(x), F.col("mark").alias(f"mark_{x}")) for x in "ab")
-    return a.join(b, "place").where((F.col("a") < F.col("b")) & marks_allow(F.col("mark_a"), F.col("mark_b"))).select("a", "b").distinct()
+    found = places(sized.withColumn("letters", letter_counts(F.col("line"))), edits, min_chars)
+    all_there = Window.partitionBy("place").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    met = found.select(
+        "*", F.first("id").over(all_there).alias("first"), F.first("mark").over(all_there).alias("first_mark"),
+        F.last("id").over(all_there).alias("last"),
+    )
+    return met.where("first < last").drop("last")
+
+
+def near_earlier(pairs: DataFrame, lines: DataFrame, edits: int | None) -> DataFrame:
+    """``id`` of the lines ``b`` that are near their line ``a``."""
+    pairs = stored_without_shuffles(pairs.distinct(), "line-pairs")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    asked = stored_without_shuffles(lines.select("id", "line").join(asked, "id", "left_semi"), "near-lines")
+    a, b = (asked.select(F.col("id").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
+    one, other = F.col("line_a"), F.col("line_b")
+    allowed = allowed_edits(length_class(F.least(F.char_length(one), F.char_length(other))), edits)
+    close = F.lit(False)
+    for e in range(1, MAX_EDITS + 1) if edits is None else [edits]:
+        close = F.when(allowed == e, F.levenshtein(one, other, e) >= 0).otherwise(close)
+    near = pairs.join(a, "a").join(b, "b").where(close).select(F.col("b").alias("id")).distinct()
+    return stored_without_shuffles(near, "repeated-lines")
 
 
 def kept_lines(docs: DataFrame, key: str, text: str, edits: int | None, min_chars: int) -> DataFrame:
@@ -119,22 +128,20 @@ def kept_lines(docs: DataFrame, key: str, text: str, edits: int | None, min_char
     lines, blank ones aside, that each document keeps."""
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("row"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     order = F.struct(F.col("key").isNull().alias("last"), "key", "row", "at")
-    lines = rows.where(F.trim("line") != "").groupBy(F.xxhash64("line").alias("id"), F.hash("line").alias("more")).agg(
+    lines = rows.where(F.trim("line") != "").groupBy(F.xxhash64("line").alias("name"), F.hash("line").alias("more")).agg(
         F.min(order).alias("first"), F.first("line").alias("line")
     )
-    lines = stored_without_shuffles(lines.drop("more"), "lines")
-    pairs = stored_without_shuffles(near_pairs(lines, edits, min_chars), "line-pairs")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    asked = stored_without_shuffles(lines.join(asked, "id", "left_semi"), "near-lines")
-    a, b = (asked.select(F.col("id").alias(x), F.struct("first", "line").alias(f"of_{x}")) for x in "ab")
-    one, other = F.col("of_a.line"), F.col("of_b.line")
-    allowed = allowed_edits(length_class(F.least(F.char_length(one), F.char_length(other))), edits)
-    close = F.lit(False)
-    for e in range(1, MAX_EDITS + 1) if edits is None else [edits]:
-        close = F.when(allowed == e, F.levenshtein(one, other, e) >= 0).otherwise(close)
-    later = F.greatest("of_a.first", "of_b.first").alias("first")
-    near = stored_without_shuffles(pairs.join(a, "a").join(b, "b").where(close).select(later).distinct(), "repeated-lines")
-    kept = lines.select("first").join(near, "first", "left_anti")
+    # Ids in the order of the lines, so the smaller of two is the earlier line.
+    numbered = lines.select("first", "line").orderBy("first").withColumn("id", F.monotonically_increasing_id())
+    lines = stored_without_shuffles(numbered, "lines")
+    met = stored_without_shuffles(shared_places(lines, edits, min_chars), "shared-places")
+    by_first = met.where((F.col("first") < F.col("id")) & marks_allow(F.col("first_mark"), F.col("mark")))
+    near = near_earlier(by_first.select(F.col("first").alias("a"), F.col("id").alias("b")), lines, edits)
+    a = met.select("place", F.col("id").alias("a"), F.col("mark").alias("mark_a"))
+    b = met.join(near, "id", "left_anti").select("place", F.col("id").alias("b"), F.col("mark").alias("mark_b"), "first")
+    others = (F.col("a") < F.col("b")) & (F.col("a") != F.col("first")) & marks_allow(F.col("mark_a"), F.col("mark_b"))
+    near = near.unionByName(near_earlier(a.join(b, "place").where(others).select("a", "b"), lines, edits))
+    kept = lines.select("id", "first").join(near, "id", "left_anti")
     return kept.groupBy("first.key", "first.row").agg(F.collect_list("first.at").alias("own"))
 
 
