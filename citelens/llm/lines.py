@@ -27,7 +27,7 @@ from citelens.llm.storage import stored_without_shuffles
 CHARS_PER_EDIT = 24
 MAX_EDITS = 6  # a changed word
 MIN_CHARS = 24
-LETTERS = "etaoin"  # frequent ones, for a first comparison of two lines
+LETTERS = "etaoinshrdlu"  # frequent ones, for a first comparison of two lines
 
 
 def length_class(size: Column) -> Column:
@@ -55,9 +55,9 @@ def lookups(edits: int) -> Column:
 
 def places(sized: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
     """Where lines can meet near ones: ``place`` (a hash of length class,
-    segment number and content), ``id`` and ``mark``: the letter counts, the
-    edits allowed there (three bits) and, in the last bit, whether it is a
-    segment of the line itself. Takes ``id, line, size, letters``."""
+    segment number and content), ``id`` and ``mark``: twice the edits allowed
+    there, plus one unless it is a segment of the line itself. Takes ``id, line,
+    size``."""
     most = MAX_EDITS if edits is None else edits
     size, own = F.col("size"), length_class(F.col("size"))
     # A line just above the border of its class can also be near a shorter one.
@@ -69,9 +69,8 @@ def places(sized: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
     width = F.floor(F.greatest(F.col("length") * CHARS_PER_EDIT, F.lit(min_chars)) / (F.col("edits") + 1)).cast("int")
     steps = F.when(F.col("from_end"), size - (F.col("steps") + 1) * width).otherwise(F.col("steps") * width)
     content = F.substring("line", steps + F.col("aside") + 1, width)
-    is_own = ((F.col("length") == own) & (F.col("aside") == 0)).cast("long")
-    mark = F.shiftleft("letters", 4).bitwiseOR(F.shiftleft(F.col("edits").cast("long"), 1)).bitwiseOR(is_own)
-    return asked.select(F.xxhash64("length", "segment", content).alias("place"), "id", mark.alias("mark"))
+    looked_up = ((F.col("length") != own) | (F.col("aside") != 0)).cast("int")
+    return asked.select(F.xxhash64("length", "segment", content).alias("place"), "id", (F.col("edits") * 2 + looked_up).alias("mark"))
 
 
 def letter_counts(line: Column) -> Column:
@@ -83,65 +82,70 @@ def letter_counts(line: Column) -> Column:
     return packed
 
 
-def marks_allow(a: Column, b: Column) -> Column:
-    """Whether one of two marks is of a line's own segment, and their letter
-    counts differ by no more than the edits can make them: each changes two
-    counts by one at most."""
+def may_be_near(a: Column, b: Column) -> Column:
+    """Whether one of two lines has its own segment in their place, and their
+    lengths and letter counts differ by no more than the edits can make them:
+    each changes two counts by one at most."""
     difference = F.lit(0).cast("long")
     for i in range(len(LETTERS)):
-        x, y = (F.shiftright(mark, 5 * i + 4).bitwiseAND(F.lit(31).cast("long")) for mark in (a, b))
+        x, y = (F.shiftright(line["letters"], 5 * i).bitwiseAND(F.lit(31).cast("long")) for line in (a, b))
         difference = difference + F.least(F.abs(x - y), 32 - F.abs(x - y))
-    own = a.bitwiseOR(b).bitwiseAND(F.lit(1).cast("long")) == 1
-    return own & (difference <= a.bitwiseAND(F.lit(14).cast("long")))
+    edits = F.shiftright(a["mark"], 1)
+    own = a["mark"].bitwiseAND(b["mark"]).bitwiseAND(F.lit(1)) == 0
+    return own & (F.abs(a["size"] - b["size"]) <= edits) & (difference <= edits * 2)
 
 
 def shared_places(lines: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
-    """``place, id, mark`` of the places in which different lines meet, with
-    ``first`` and ``first_mark``, the earliest line there."""
+    """The :func:`places` in which different lines meet."""
     sized = lines.select("id", "line", F.char_length("line").alias("size")).where(F.col("size") >= min_chars)
-    found = places(sized.withColumn("letters", letter_counts(F.col("line"))), edits, min_chars)
-    all_there = Window.partitionBy("place").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    met = found.select(
-        "*", F.first("id").over(all_there).alias("first"), F.first("mark").over(all_there).alias("first_mark"),
-        F.last("id").over(all_there).alias("last"),
-    )
-    return met.where("first < last").drop("last")
+    there = Window.partitionBy("place")
+    found = places(sized, edits, min_chars).select("*", F.min("id").over(there).alias("least"), F.max("id").over(there).alias("most"))
+    return found.where("least < most").drop("least", "most")
 
 
-def near_earlier(pairs: DataFrame, lines: DataFrame, edits: int | None) -> DataFrame:
-    """``id`` of the lines ``b`` that are near their line ``a``."""
+def near_earlier(pairs: DataFrame, texts: DataFrame, edits: int | None) -> DataFrame:
+    """``at`` of the lines ``b`` that are near their line ``a``."""
     pairs = stored_without_shuffles(pairs.distinct(), "line-pairs")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    asked = stored_without_shuffles(lines.select("id", "line").join(asked, "id", "left_semi"), "near-lines")
-    a, b = (asked.select(F.col("id").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
+    a, b = (texts.select(F.col("at").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
     one, other = F.col("line_a"), F.col("line_b")
     allowed = allowed_edits(length_class(F.least(F.char_length(one), F.char_length(other))), edits)
     close = F.lit(False)
     for e in range(1, MAX_EDITS + 1) if edits is None else [edits]:
         close = F.when(allowed == e, F.levenshtein(one, other, e) >= 0).otherwise(close)
-    near = pairs.join(a, "a").join(b, "b").where(close).select(F.col("b").alias("id")).distinct()
+    near = pairs.join(a, "a").join(b, "b").where(close).select(F.col("b").alias("at")).distinct()
     return stored_without_shuffles(near, "repeated-lines")
 
 
+def near_repeats(lines: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
+    """``id`` of the lines that are near an earlier one."""
+    met = stored_without_shuffles(shared_places(lines, edits, min_chars), "shared-places")
+    # Numbers in the order of the lines: the smaller of two is the earlier line.
+    texts = lines.join(met.select("id").distinct(), "id", "left_semi").orderBy("first").withColumn("at", F.monotonically_increasing_id())
+    texts = stored_without_shuffles(texts.select("id", "at", "line"), "near-lines")
+    measured = texts.select("id", "at", F.char_length("line").alias("size"), letter_counts(F.col("line")).alias("letters"))
+    line = F.struct("at", "mark", "size", "letters")
+    met = stored_without_shuffles(met.join(measured, "id").select("place", "at", line.alias("b")), "met-lines")
+    earliest = met.groupBy("place").agg(F.min("b").alias("a"))
+    pair = (F.col("a.at").alias("a"), F.col("b.at").alias("b"))
+    by_first = met.join(earliest, "place").where((F.col("a.at") < F.col("b.at")) & may_be_near(F.col("a"), F.col("b")))
+    near = near_earlier(by_first.select(*pair), texts, edits)
+    left = met.join(near, "at", "left_anti").select("place", "b")
+    others = left.join(met.select("place", F.col("b").alias("a")), "place")
+    others = others.where((F.col("a.at") < F.col("b.at")) & may_be_near(F.col("a"), F.col("b")))
+    near = near.unionByName(near_earlier(others.select(*pair), texts, edits))
+    return texts.select("id", "at").join(near, "at", "left_semi").select("id")
+
+
 def kept_lines(docs: DataFrame, key: str, text: str, edits: int | None, min_chars: int) -> DataFrame:
     """``key``, ``row`` (a hash of the text) and ``own``: the numbers of the
     lines, blank ones aside, that each document keeps."""
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("row"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     order = F.struct(F.col("key").isNull().alias("last"), "key", "row", "at")
-    lines = rows.where(F.trim("line") != "").groupBy(F.xxhash64("line").alias("name"), F.hash("line").alias("more")).agg(
+    lines = rows.where(F.trim("line") != "").groupBy(F.xxhash64("line").alias("id"), F.hash("line").alias("more")).agg(
         F.min(order).alias("first"), F.first("line").alias("line")
     )
-    # Ids in the order of the lines, so the smaller of two is the earlier line.
-    numbered = lines.select("first", "line").orderBy("first").withColumn("id", F.monotonically_increasing_id())
-    lines = stored_without_shuffles(numbered, "lines")
-    met = stored_without_shuffles(shared_places(lines, edits, min_chars), "shared-places")
-    by_first = met.where((F.col("first") < F.col("id")) & marks_allow(F.col("first_mark"), F.col("mark")))
-    near = near_earlier(by_first.select(F.col("first").alias("a"), F.col("id").alias("b")), lines, edits)
-    a = met.select("place", F.col("id").alias("a"), F.col("mark").alias("mark_a"))
-    b = met.join(near, "id", "left_anti").select("place", F.col("id").alias("b"), F.col("mark").alias("mark_b"), "first")
-    others = (F.col("a") < F.col("b")) & (F.col("a") != F.col("first")) & marks_allow(F.col("mark_a"), F.col("mark_b"))
-    near = near.unionByName(near_earlier(a.join(b, "place").where(others).select("a", "b"), lines, edits))
-    kept = lines.select("id", "first").join(near, "id", "left_anti")
+    lines = stored_without_shuffles(lines.drop("more"), "lines")
+    kept = lines.select("id", "first").join(near_repeats(lines, edits, min_chars), "id", "left_anti")
     return kept.groupBy("first.key", "first.row").agg(F.collect_list("first.at").alias("own"))
 
 
@@ -178,7 +182,8 @@ def remove_repeated_lines(
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"))
     same = F.col("doc")[key].eqNullSafe(F.col("key")) & (F.xxhash64(F.col("doc")[text]) == F.col("row"))
-    found = whole.join(kept, same, "left").select("doc", rebuilt(F.col("doc")[text], F.col("own")).alias("new"))
+    # The kept lines grow with the corpus, so they are not broadcast at any size.
+    found = whole.join(kept.hint("merge"), same, "left").select("doc", rebuilt(F.col("doc")[text], F.col("own")).alias("new"))
     return found.select(
         *[(F.col("new.text") if c == text else F.col("doc")[c]).alias(c) for c in columns],
         F.coalesce("new.n_lines", F.lit(0)).cast("long").alias("n_lines"),
