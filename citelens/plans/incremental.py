@@ -87,11 +87,14 @@ class CitationStore:
         caller that applies many batches); by default it is derived from
         ``articles``.
         """
-        if not self._ledger().where(F.col("batch_id") == batch_id).isEmpty():
-            return False
         if cohort is None:
             cohort = cz.cohort_of(articles)
-        incoming = cz.window_summary(cz.cohort_days(cohort, cz.clean_citations(batch)))
+        return self.merge(cz.window_summary(cz.cohort_days(cohort, cz.clean_citations(batch))), batch_id)
+
+    def merge(self, incoming: DataFrame, batch_id: str) -> bool:
+        """Merge the window summary of one batch; False if it was merged before."""
+        if not self._ledger().where(F.col("batch_id") == batch_id).isEmpty():
+            return False
         latest = self._latest()
         parts = [tuple(part) for part in latest["parts"]] if latest else []
         parts.append((0, self._write(incoming)))

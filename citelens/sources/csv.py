@@ -30,8 +30,8 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INFINITE = r"^[+-]?(?i:inf|infinity)$"
 
 
-def csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The column names of every CSV file under ``path``. Reads one line of
+def csv_headers(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
+    """The column names of every CSV file under ``path``, or in a list of paths. Reads one line of
     each file; an empty file has no columns and is left out."""
     files = [unquote(f) for f in spark.read.text(path).inputFiles()]
     with ThreadPoolExecutor(16) as pool:
@@ -41,7 +41,7 @@ def csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
 
 def read_csv_text(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     multi_line: bool = True,
     null_markers: Collection[str] = (),
     required: Iterable[str] = (),
@@ -85,7 +85,7 @@ def read_csv_text(
 
 def read_csv_table(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     table: str,
     multi_line: bool = True,
     keep_extra: bool = False,
