@@ -2,16 +2,15 @@
 
 A paragraph is a line of text. A logistic regression over hashed words and
 word pairs assigns it to a licence family or to none. The model learns from
-customary notices, whole, in halves and inside other text, and from
-paragraphs of a bounded sample of the corpus that resemble no notice.
-Paragraphs of that sample which the model has not seen calibrate it: a family
-needs a higher probability than any of them reached, else the licence is
-``unknown``. A predicted family is confirmed by comparing the paragraph with
-the family's notices word by word.
-
-Texts are scanned where they are read, without a shuffle. Every paragraph that
-has a word of any notice, everyday words aside, or one of some word parts is
-classified.
+customary notices, whole, in halves and inside other text, and from half of the
+corpus's own paragraphs that resemble no notice. The other half, which the model
+has not seen, calibrates it: a family needs a higher probability than any of
+them reached, else the licence is ``unknown``. A predicted family is confirmed
+by comparing the paragraph with the family's notices word by word.
+
+Texts are scanned once, where they are read, without a shuffle. Every paragraph
+that has a word of any notice, everyday words aside, or one of some word parts
+is learned from and classified.
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelens.llm.sampling import hash_bound
 from citelens.llm.storage import stored
 
 NONE = "none"
@@ -35,7 +33,7 @@ LEAST_PROBABILITY = 0.5
 CONFIRMED = 0.8
 RESEMBLES = 0.5
 FEATURES = 1 << 12
-SAMPLE_DOCUMENTS = 1_000
+PLAIN_WEIGHT = 5_000.0  # of all paragraphs without a notice, an example of a notice having 1
 WORDS = r"[\p{L}\p{N}]+(?:[.+-][\p{L}\p{N}]+)*"
 
 # Each notice has one of these word parts.
@@ -164,33 +162,25 @@ def paragraphs(docs: DataFrame, key: str, text: str) -> DataFrame:
     return lines
 
 
-def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = SAMPLE_DOCUMENTS) -> tuple[PipelineModel, list[str], float]:
-    """The model, its classes and the probability that a family needs.
+def fit(rows: DataFrame) -> tuple[PipelineModel, list[str]]:
+    """The model and its classes, learned from the examples and from all ``words``
+    of ``rows`` that are ``plain`` and ``seen``.
 
-    Reads the paragraphs of about ``sample`` documents, chosen by a hash of
-    their id; half of them teach the model what no notice looks like and half
-    calibrate it.
+    Those weigh the same together in a corpus of any size.
     """
-    spark = docs.sparkSession
-    picked = docs.where(F.xxhash64(F.col(key), F.lit("sample")) <= hash_bound(sample, docs.count()))
-    plain = paragraphs(picked, key, text).withColumn("words", words(F.col("text"))).where(F.size("words") > 0)
-    alike = F.greatest(*[coverage(F.col("words"), f) for f in NOTICES])
-    plain = stored(plain.where(alike < RESEMBLES).select("words", (F.xxhash64("words") % 2 == 0).alias("seen")), "paragraphs")
     classes = [NONE, *NOTICES]
-    made = spark.createDataFrame([(float(classes.index(c)), t) for c, t in examples()], "label double, text string")
-    training = made.select("label", words(F.col("text")).alias("words")).unionByName(
-        plain.where("seen").select(F.lit(0.0).alias("label"), "words")
+    plain = rows.where("plain and seen")
+    made = rows.sparkSession.createDataFrame([(float(classes.index(c)), t) for c, t in examples()], "label double, text string")
+    training = made.select("label", F.lit(1.0).alias("weight"), words(F.col("text")).alias("words")).coalesce(1).unionByName(
+        plain.select(F.lit(0.0).alias("label"), F.lit(PLAIN_WEIGHT / max(1, plain.count())).alias("weight"), "words")
     )
-    model = Pipeline(stages=[
+    return Pipeline(stages=[
         NGram(n=2, inputCol="words", outputCol="pairs"),
         HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="word_features"),
         HashingTF(numFeatures=FEATURES, binary=True, inputCol="pairs", outputCol="pair_features"),
         VectorAssembler(inputCols=["word_features", "pair_features"], outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40, standardization=False),
-    ]).fit(training.coalesce(1))
-    unseen = model.transform(plain.where(~F.col("seen"))).select(vector_to_array("probability").alias("p"))
-    reached = unseen.select(F.max(F.array_max(F.slice("p", 2, len(classes) - 1)))).first()[0]
-    return model, classes, max(LEAST_PROBABILITY, reached or 0.0)
+        LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40, standardization=False, weightCol="weight"),
+    ]).fit(training), classes
 
 
 def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -201,16 +191,24 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     closest notice of that family, ``confirmed`` and ``text``. Null and empty
     texts have none; null keys stay; repeated rows give repeated results.
     """
-    model, classes, least = fit(docs, key, text)
     rows = paragraphs(docs, key, text).withColumn("words", words(F.col("text")))
-    scored = model.transform(rows.where(has_sign(F.col("text"), F.col("words")))).withColumn("p", vector_to_array("probability"))
+    rows = rows.where(has_sign(F.col("text"), F.col("words")))
+    alike = F.greatest(*[coverage(F.col("words"), f) for f in NOTICES])
+    rows = stored(rows.withColumns({
+        "plain": (F.size("words") > 0) & (alike < RESEMBLES), "seen": F.xxhash64("words") % 2 == 0,
+    }), "paragraphs")
+    model, classes = fit(rows)
+    scored = model.transform(rows).withColumn("p", vector_to_array("probability"))
     families = F.slice("p", 2, len(classes) - 1)
     best = F.array_max(families)
     name = F.element_at(F.array(*map(F.lit, classes[1:])), F.array_position(families, best).cast("int"))
-    scored = scored.withColumns({"likeliest": name, "probability": best}).where(F.col("p")[0] < 0.5)
+    found = scored.where(F.col("p")[0] < 0.5).select("key", "paragraph", "text", "words", "plain", "seen", name.alias("likeliest"), best.alias("probability"))
+    found = stored(found, "notices")
+    # A paragraph that isn't found has no family above the least probability.
+    reached = found.where("plain and not seen").agg(F.max("probability")).first()[0]
     near = reduce(lambda rest, f: rest.when(F.col("likeliest") == f, coverage(F.col("words"), f)), NOTICES, F)
-    sure = F.col("probability") >= least
-    return scored.withColumn("coverage", near).select(
+    sure = F.col("probability") >= max(LEAST_PROBABILITY, reached or 0.0)
+    return found.withColumn("coverage", near).select(
         F.col("key").alias(key),
         "paragraph",
         F.when(sure, F.col("likeliest")).otherwise(UNKNOWN).alias("family"),
