@@ -9,7 +9,12 @@ from citelens.plans.authors import analysis_columns, first_authors
 from citelens.plans.citations import clean_articles, clean_citations
 
 
-def author_careers(articles: DataFrame, authorships: DataFrame) -> DataFrame:
+# An author whose works have more authors than this together, repeats included,
+# has co-authors counted in many tasks.
+WIDELY_MET = 10_000_000
+
+
+def author_careers(articles: DataFrame, authorships: DataFrame, widely_met: int = WIDELY_MET) -> DataFrame:
     """The career of every author over the delivered articles.
 
     A work is a DOI, whatever its case, in the year in which an article with it
@@ -19,9 +24,10 @@ def author_careers(articles: DataFrame, authorships: DataFrame) -> DataFrame:
     sole author has both), ``first_year_as_last`` and ``coauthors``, the number
     of different people among the other authors of its works.
 
-    Author rows are reduced to one per work and person, and stored, before they
-    are used. Pairs of co-authors that recur in many works are merged before
-    they are shuffled.
+    Author rows are reduced to one per work and person, and stored by work.
+    Co-authors are the union of the author lists of an author's works, so pairs
+    of people are no rows of their own, except for the few authors who met more
+    than ``widely_met``.
     """
     works = clean_articles(articles).where("doi is not null").groupBy("doi").agg(
         F.year(F.min("publication_date")).alias("year")
@@ -30,22 +36,28 @@ def author_careers(articles: DataFrame, authorships: DataFrame) -> DataFrame:
     people = rows.groupBy(F.lower("doi_code").alias("doi"), "cluster_id").agg(
         F.max(F.col("author_seq") == 1).alias("is_first"), F.max("author_seq").alias("place")
     )
-    people = people.join(works, "doi").checkpoint()
-    ends = people.groupBy("doi").agg(F.max("place").alias("end"))
-    known = people.where("cluster_id is not null")
+    author = F.when(F.col("cluster_id").isNotNull(), F.struct("cluster_id", "is_first", "place"))
+    teams = people.join(works, "doi").groupBy("doi", "year").agg(
+        F.max("place").alias("end"), F.collect_list(author).alias("authors")
+    ).checkpoint()
     last = F.col("place") == F.col("end")
-    careers = known.join(ends, "doi").groupBy("cluster_id").agg(
+    careers = teams.select("year", "end", F.size("authors").alias("size"), F.inline("authors")).groupBy("cluster_id").agg(
         F.count("*").alias("works"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.count_if("is_first").alias("first_author_works"),
         F.count_if(last).alias("last_author_works"),
         F.min(F.when(last, F.col("year"))).alias("first_year_as_last"),
-    )
-    others = known.select("doi", F.col("cluster_id").alias("other"))
-    met = known.select("doi", "cluster_id").join(others, "doi").where("cluster_id != other")
-    met = met.groupBy("cluster_id").agg(F.count_distinct("other").alias("coauthors"))
-    return careers.join(met, "cluster_id", "left").withColumn("coauthors", F.coalesce("coauthors", F.lit(0)))
+        F.sum("size").alias("met"),
+    ).checkpoint()
+    wide = F.broadcast(careers.where(F.col("met") > widely_met).select("cluster_id"))
+    lists = teams.select(F.col("authors.cluster_id").alias("team"), F.explode("authors.cluster_id").alias("cluster_id"))
+    # Lists of one author hardly ever meet before the shuffle, so they are only merged after it.
+    union = F.array_distinct(F.flatten(F.collect_list("team")))
+    few = lists.join(wide, "cluster_id", "left_anti").repartition("cluster_id").groupBy("cluster_id").agg(F.size(union).alias("people"))
+    pairs = lists.join(wide, "cluster_id").select("cluster_id", F.explode("team").alias("other")).distinct()
+    people = few.unionByName(pairs.groupBy("cluster_id").agg(F.count("*").alias("people")))
+    return careers.drop("met").join(people.select("cluster_id", (F.col("people") - 1).alias("coauthors")), "cluster_id")
 
 
 def time_to_first_citation(articles: DataFrame, citations: DataFrame, authorships: DataFrame) -> DataFrame:

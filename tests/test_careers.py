@@ -42,6 +42,18 @@ def test_career_of_an_author(spark):
     assert got == {1: (2, 2010, 2016, 2, 1, 2016, 2), 2: (1, 2010, 2010, 0, 0, None, 2), 3: (1, 2010, 2010, 0, 0, None, 2)}
 
 
+@pytest.mark.parametrize("widely_met", [0, 40, careers.WIDELY_MET])
+def test_coauthors_equal_all_pairs(spark, widely_met):
+    random = np.random.default_rng(3)
+    teams = {f"w{i}": {int(a) for a in random.integers(1, 30, random.integers(1, 9))} for i in range(40)}
+    authorships = [author(w, i, a) for w, team in teams.items() for i, a in enumerate(team, 1) for _ in range(2)]
+    got = careers.author_careers(
+        made(spark, ARTICLES, [article(w) for w in teams]), made(spark, AUTHOR_COLUMNS, authorships), widely_met
+    )
+    want = {a: len(set().union(*[t for t in teams.values() if a in t])) - 1 for a in set().union(*teams.values())}
+    assert {r["cluster_id"]: r["coauthors"] for r in got.collect()} == want
+
+
 def test_waiting_times_count_uncited_articles(spark):
     articles = made(spark, ARTICLES, [article(k, preprint_date=d) for k, d in zip("abcde", ["2012-01-01"] * 4 + ["2012-01-09"])])
     days = [("a", -4, 1), ("b", 5, 2), ("b", 3, 0), ("c", 7, 1), ("e", 2, None), ("x", 9, 1)]
