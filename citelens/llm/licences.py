@@ -32,6 +32,7 @@ UNKNOWN = "unknown"
 LEAST_PROBABILITY = 0.5
 CONFIRMED = 0.8
 RESEMBLES = 0.5
+SENTENCE_WORDS = 5
 FEATURES = 1 << 12
 PLAIN_WEIGHT = 5_000.0  # of all paragraphs without a notice, an example of a notice having 1
 WORDS = r"[\p{L}\p{N}]+(?:[.+-][\p{L}\p{N}]+)*"
@@ -123,13 +124,26 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORDS), F.lit(0))
 
 
+def notice_words() -> Column:
+    """All words of notices, everyday ones aside."""
+    known = {w for notices in NOTICES.values() for n in notices for w in re.findall(r"\w+(?:[.+-]\w+)*", n.lower())}
+    return F.array(*map(F.lit, sorted(known.difference(EVERYDAY))))
+
+
+def is_plain(found: Column) -> Column:
+    """Whether a text of the words ``found`` resembles no notice. In a sentence,
+    a single word of notices is chance, like the German "mit"."""
+    alike = F.greatest(*[coverage(found, f) for f in NOTICES])
+    chance = (F.size(found) >= SENTENCE_WORDS) & (F.size(F.array_intersect(found, notice_words())) <= 1)
+    return (F.size(found) > 0) & (chance | (alike < RESEMBLES))
+
+
 def has_sign(text: Column, found: Column) -> Column:
     """Whether a text, with the words ``found``, can be a notice: it has a
     word part or a word that notices have."""
     small = F.lower(text)
-    known = {w for notices in NOTICES.values() for n in notices for w in re.findall(r"\w+(?:[.+-]\w+)*", n.lower())}
     parts = reduce(Column.__or__, [F.contains(small, F.lit(s)) for s in SIGNS])
-    return parts | F.arrays_overlap(found, F.array(*map(F.lit, sorted(known.difference(EVERYDAY)))))
+    return parts | F.arrays_overlap(found, notice_words())
 
 
 def coverage(found: Column, family: str) -> Column:
@@ -193,10 +207,8 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     rows = paragraphs(docs, key, text).withColumn("words", words(F.col("text")))
     rows = rows.where(has_sign(F.col("text"), F.col("words")))
-    alike = F.greatest(*[coverage(F.col("words"), f) for f in NOTICES])
-    rows = stored(rows.withColumns({
-        "plain": (F.size("words") > 0) & (alike < RESEMBLES), "seen": F.xxhash64("words") % 2 == 0,
-    }), "paragraphs")
+    rows = rows.withColumns({"plain": is_plain(F.col("words")), "seen": F.xxhash64("words") % 2 == 0})
+    rows = stored(rows, "paragraphs")
     model, classes = fit(rows)
     scored = model.transform(rows).withColumn("p", vector_to_array("probability"))
     families = F.slice("p", 2, len(classes) - 1)
