@@ -220,7 +220,8 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     reached = found.where("plain and not seen").agg(F.max("probability")).first()[0]
     near = reduce(lambda rest, f: rest.when(F.col("likeliest") == f, coverage(F.col("words"), f)), NOTICES, F)
     sure = F.col("probability") >= max(LEAST_PROBABILITY, reached or 0.0)
-    return found.withColumn("coverage", near).select(
+    # One that resembles no notice is not an unknown licence either.
+    return found.where(sure | ~F.col("plain")).withColumn("coverage", near).select(
         F.col("key").alias(key),
         "paragraph",
         F.when(sure, F.col("likeliest")).otherwise(UNKNOWN).alias("family"),
