@@ -40,7 +40,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citelens.plans import citations as cz
 from citelens.plans.incremental import CitationStore
 from citelens.schemas import CITATIONS
-from citelens.session import path_bytes, path_exists
+from citelens.session import path_bytes, path_exists, settings
 from citelens.sources.sinks import write_parquet
 
 CITATIONS_DDL = ", ".join(f"{c} {t}" for c, t in CITATIONS.items())
@@ -50,6 +50,9 @@ CITATIONS_DDL = ", ".join(f"{c} {t}" for c, t in CITATIONS.items())
 # once built into each executor's hash table.
 BROADCAST_BYTES = 64 * 1024**2
 
+# Every state partition writes its files in every micro-batch, however few rows
+# it got, so a partition is there for about so many articles.
+ARTICLES_PER_PARTITION = 100_000
 
 # The update log is compacted after so many micro-batches.
 COMPACTED_BATCHES = 50
@@ -70,6 +73,14 @@ def stored_cohort(
     return (F.broadcast(keys) if small else keys), small
 
 
+def state_partitions(spark: SparkSession, articles: int) -> int:
+    """Partitions for the state of so many articles: one for every core at
+    least, and no more than the session's shuffles have. A checkpoint keeps the
+    number it was started with."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, max(spark.sparkContext.defaultParallelism, -(-articles // ARTICLES_PER_PARTITION)))
+
+
 def first_year_stream(
     spark: SparkSession,
     articles: DataFrame,
@@ -116,7 +127,9 @@ def first_year_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    # The query copies the session's settings when it starts.
+    with settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions(spark, keys.count()))}):
+        return writer.start()
 
 
 def first_year_stream_to_store(

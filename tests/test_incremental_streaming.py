@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from citelens.plans import authors
 from citelens.plans import citations as cz
 from citelens.plans.incremental import CitationStore
-from citelens.session import new_work_path
+from citelens.session import new_work_path, settings
 from citelens.sources.tables import read_raw, read_table
 from citelens.streaming import authorship_dedup_stream, first_year_stream, read_dedup_table, read_stream_totals
+from citelens.streaming.citations import state_partitions
 
 
 def sorted_rows(df):
@@ -161,3 +163,17 @@ def test_stream_to_store_matches_batch_and_skips_replays(spark, odd):
     assert merged_batches(store) == [f"{checkpoint}#0", f"{checkpoint}#1"]
     expected = sorted_rows(cz.first_year_citations(articles, read_table(spark, odd, "citations")))
     assert sorted_rows(store.table(articles)) == expected
+
+
+def test_stream_state_has_partitions_by_the_number_of_articles(spark, odd):
+    articles, raw = read_table(spark, odd, "articles"), read_raw(spark, odd, "citations")
+    work = new_work_path(spark, "test-state-partitions")
+    _arrive(raw, f"{work}/inbox")
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        first_year_stream(spark, articles, f"{work}/inbox", f"{work}/checkpoint", f"{work}/output").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "32"
+        assert state_partitions(spark, 10**6) == 10 and state_partitions(spark, 10**9) == 32
+    state = [path for path in Path(f"{work}/checkpoint/state/0").iterdir() if path.name.isdigit()]
+    assert len(state) == spark.sparkContext.defaultParallelism
+    expected = sorted_rows(cz.first_year_citations(articles, read_table(spark, odd, "citations")))
+    assert sorted_rows(read_stream_totals(spark, articles, f"{work}/output")) == expected
