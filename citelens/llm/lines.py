@@ -40,17 +40,14 @@ def allowed_edits(length: Column, edits: int | None) -> Column:
     return F.lit(edits) if edits is not None else F.least(F.lit(MAX_EDITS), F.greatest(F.lit(1), length))
 
 
-def lookups(edits: int) -> Column:
-    """The substrings a line looks up: the ``segment`` they may equal, whether
-    it is counted from the end, the segments before it (``steps``), and the
-    characters it may lie aside."""
+def segments(edits: int) -> Column:
+    """The segments of a line: the ``segment``, whether it is counted from the
+    end, and the segments before it (``steps``), which is also the number of
+    characters that it may lie aside."""
     from_start = edits // 2 + 1
     sides = [(i, False, i) for i in range(from_start)] + [(from_start + i, True, i) for i in range(edits + 1 - from_start)]
-    names = ("segment", "from_end", "steps", "aside")
-    return F.array(*[
-        F.struct(*[F.lit(value).alias(name) for name, value in zip(names, (segment, from_end, steps, aside))])
-        for segment, from_end, steps in sides for aside in range(-steps, steps + 1)
-    ])
+    names = ("segment", "from_end", "steps")
+    return F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in zip(names, side)]) for side in sides])
 
 
 def places(sized: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
@@ -65,12 +62,17 @@ def places(sized: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
     cut = sized.withColumn("length", F.explode(F.when(below, F.array(own, own - 1)).otherwise(F.array(own))))
     cut = cut.withColumn("edits", allowed_edits(F.col("length"), edits))
     # Rows before substrings: Spark compiles expressions over rows, not those over elements of an array.
-    asked = cut.select("*", F.inline(F.element_at(F.array(*[lookups(e) for e in range(most + 1)]), F.col("edits") + 1)))
+    asked = cut.select("*", F.inline(F.element_at(F.array(*[segments(e) for e in range(most + 1)]), F.col("edits") + 1)))
     width = F.floor(F.greatest(F.col("length") * CHARS_PER_EDIT, F.lit(min_chars)) / (F.col("edits") + 1)).cast("int")
-    steps = F.when(F.col("from_end"), size - (F.col("steps") + 1) * width).otherwise(F.col("steps") * width)
-    content = F.substring("line", steps + F.col("aside") + 1, width)
-    looked_up = ((F.col("length") != own) | (F.col("aside") != 0)).cast("int")
-    return asked.select(F.xxhash64("length", "segment", content).alias("place"), "id", (F.col("edits") * 2 + looked_up).alias("mark"))
+    start = F.when(F.col("from_end"), size - (F.col("steps") + 1) * width).otherwise(F.col("steps") * width)
+    # A substring is found by counting from the start of its text, so each segment is cut from a
+    # long line once, with the characters around it, and what lies aside from that piece.
+    piece = F.substring("line", start - F.col("steps") + 1, width + 2 * F.col("steps"))
+    pieces = asked.select("id", "length", "edits", "segment", "steps", (F.col("length") != own).alias("shorter"), width.alias("width"), piece.alias("piece"))
+    looked_up = pieces.select("*", F.explode(F.sequence(-F.col("steps"), F.col("steps"))).alias("aside"))
+    content = F.substring("piece", F.col("steps") + F.col("aside") + 1, F.col("width"))
+    mark = F.col("edits") * 2 + (F.col("shorter") | (F.col("aside") != 0)).cast("int")
+    return looked_up.select(F.xxhash64("length", "segment", content).alias("place"), "id", mark.alias("mark"))
 
 
 def letter_counts(line: Column) -> Column:
@@ -96,11 +98,14 @@ def may_be_near(a: Column, b: Column) -> Column:
 
 
 def shared_places(lines: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
-    """The :func:`places` in which different lines meet."""
+    """The :func:`places` in which different lines meet, one of them with its own
+    segment. Copies of a line meet in many more, where all only look up."""
     sized = lines.select("id", "line", F.char_length("line").alias("size")).where(F.col("size") >= min_chars)
     there = Window.partitionBy("place")
-    found = places(sized, edits, min_chars).select("*", F.min("id").over(there).alias("least"), F.max("id").over(there).alias("most"))
-    return found.where("least < most").drop("least", "most")
+    found = places(sized, edits, min_chars).select(
+        "*", F.min("id").over(there).alias("least"), F.max("id").over(there).alias("most"), F.min("mark").over(there).alias("own")
+    )
+    return found.where("least < most and own % 2 = 0").drop("least", "most", "own")
 
 
 def near_earlier(pairs: DataFrame, texts: DataFrame, edits: int | None) -> DataFrame:
