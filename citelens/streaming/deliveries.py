@@ -62,6 +62,12 @@ class Deliveries:
         entry = self.spark.createDataFrame([(table, batch_id, path)], RECEIVED_SCHEMA)
         write_parquet(entry.coalesce(1), f"{self.folder}/received", mode="append")
 
+    def _summary(self, articles: list[str], citations: list[str]) -> DataFrame:
+        """What the citations of some parts add to the articles of others. They
+        were summed per day when they came, so they are not grouped by day again."""
+        read = self.spark.read.parquet
+        return cz.window_summary(cz.in_cohort(read(*citations), cz.cohort_of(read(*articles))))
+
     def apply(self, batch_id: int, article_files: list[str], citation_files: list[str]) -> None:
         """Take the files of one micro-batch into the table."""
         self._receive("articles", batch_id, article_files)
@@ -73,8 +79,7 @@ class Deliveries:
             meetings.append((list(articles.values()), [citations[batch_id]]))
         if batch_id in articles and earlier:
             meetings.append(([articles[batch_id]], earlier))
-        read = self.spark.read.parquet
-        found = [cz.window_summary(cz.cohort_days(cz.cohort_of(read(*a)), read(*c))) for a, c in meetings]
+        found = [self._summary(*parts) for parts in meetings]
         if found:
             self.store.merge(cz.merged_summaries(reduce(DataFrame.unionByName, found)), str(batch_id))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,18 @@ def test_files_in_any_order_and_a_restart(spark, tmp_path):
     assert want.exceptAll(received.table()).isEmpty() and want.count() == len(got)
 
 
+def test_stored_citations_are_grouped_once(spark, tmp_path):
+    deliver(tmp_path / "articles", "1.csv", list(schemas.ARTICLES), [ARTICLE])
+    deliver(tmp_path / "citations", "1.csv", list(schemas.CITATIONS), [CITATION, CITATION])
+    received = Deliveries(spark, str(tmp_path / "output"))
+    received.apply(0, [str(tmp_path / "articles" / "1.csv")], [str(tmp_path / "citations" / "1.csv")])
+    parts = [list(received._received(table).values()) for table in ("articles", "citations")]
+    summary = received._summary(*parts)
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [arxiv_id" in plan and not re.search(r"Aggregate \[[^\]]*cit_day", plan)
+    assert summary.first()["preprint_total"] == 4
+
+
 def test_a_file_without_a_required_column_stops_the_stream(spark, tmp_path):
     (tmp_path / "articles").mkdir()
     deliver(tmp_path / "citations", "1.csv", ["arxiv_id", "date", "cit_day", "doi"], [CITATION])
