@@ -15,10 +15,17 @@ its segments, and looks up its own substrings there. Lines that meet, with
 letter counts that the edits allow, are compared by their edit distance: first
 with the earliest line of each place only, which settles most lines of a large
 group of near copies, and those left over with all earlier lines that they meet.
+
+Where many lines meet, those left over are copies of one line with different
+changes. There a line is only compared with lines changed in the same parts of
+the earliest one: were a part changed here and whole there, undoing the change
+would already take some of the edits.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +34,9 @@ from citelens.llm.storage import stored_without_shuffles
 CHARS_PER_EDIT = 24
 MAX_EDITS = 6  # a changed word
 MIN_CHARS = 24
+CROWD = 64  # lines in one place, from which on their changes are looked at
+PART_CHARS = 16
+MAX_PARTS = 48
 LETTERS = "etaoinshrdlu"  # frequent ones, for a first comparison of two lines
 
 
@@ -99,15 +109,82 @@ def may_be_near(a: Column, b: Column) -> Column:
 
 def shared_places(lines: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
     """The :func:`places` in which different lines meet, one of them with its own
-    segment. Copies of a line meet in many more, where all only look up."""
+    segment, and whether they are ``crowded``. Copies of a line meet in many more,
+    where all only look up."""
     sized = lines.select("id", "line", F.char_length("line").alias("size")).where(F.col("size") >= min_chars)
     there = Window.partitionBy("place")
     found = places(sized, edits, min_chars).select(
-        "*", F.min("id").over(there).alias("least"), F.max("id").over(there).alias("most"), F.min("mark").over(there).alias("own")
+        "*", F.min("id").over(there).alias("least"), F.max("id").over(there).alias("most"), F.min("mark").over(there).alias("own"),
+        (F.count("*").over(there) > CROWD).alias("crowded"),
     )
     return found.where("least < most and own % 2 = 0").drop("least", "most", "own")
 
 
+def least_edits(parts: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The fewest edits that turn each of the equally long ``parts`` into some
+    substring of ``text``."""
+    along = np.arange(len(text) + 1, dtype=np.int32)
+    row = np.zeros((len(parts), len(text) + 1), np.int32)
+    for i in range(parts.shape[1]):
+        below = row + 1
+        np.minimum(below[:, 1:], row[:, :-1] + (parts[:, i : i + 1] != text), out=below[:, 1:])
+        row = np.minimum.accumulate(below - along, axis=1) + along
+    return row.min(axis=1)
+
+
+def changed_parts(one: str, other: str) -> list[tuple[int, int]]:
+    """The parts of ``one`` that ``other`` doesn't hold, in their order and side
+    by side, each with the edits it takes at least to have it there."""
+    starts = range(0, len(one) - PART_CHARS + 1, max(PART_CHARS, len(one) // MAX_PARTS))
+    changed, aside, end = [], 0, 0
+    for part, start in enumerate(starts):
+        at = other.find(one[start : start + PART_CHARS], max(end, start + aside - PART_CHARS * 2), max(0, start + aside + PART_CHARS * 3))
+        if at < 0:
+            changed.append(part)
+        else:
+            aside, end = at - start, at + PART_CHARS
+    if not changed:
+        return []
+    letters, text = (np.frombuffer(x.encode("utf-32-le", "surrogatepass"), "<u4") for x in (one, other))
+    costs = least_edits(np.stack([letters[starts[i] : starts[i] + PART_CHARS] for i in changed]), text)
+    return list(zip(changed, costs.tolist()))
+
+
+def crowded_pairs(met: DataFrame, earliest: DataFrame, near: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a, b``: earlier and later lines that meet in crowded places and may be
+    near, ``b`` not being one of ``near``.
+
+    Parts of the earliest line that ``a`` holds whole cost as many edits between
+    ``a`` and ``b`` as ``b`` needs to have them too. So ``b`` only looks for lines
+    changed in one of a few parts that together cost more than is allowed, the
+    parts that the fewest lines changed. If it has none, it looks at all (-1).
+    """
+    group = ["first", "edits"]
+    crowd = met.where("crowded").join(earliest, "place").groupBy("b.at", F.shiftright("b.mark", 1).alias("edits"), "b.size", "b.letters")
+    crowd = crowd.agg(F.collect_set("a.at").alias("firsts")).select("*", F.explode("firsts").alias("first"))
+    compare = F.pandas_udf(lambda a, b: pd.Series([changed_parts(x, y) for x, y in zip(a, b)]), "array<struct<part: int, cost: int>>")
+    both = crowd.join(texts.select(F.col("at").alias("first"), F.col("line").alias("one")), "first").join(texts.select("at", "line"), "at")
+    lines = both.select(*group, F.struct("at", (F.col("edits") * 2).alias("mark"), "size", "letters", "firsts", compare("one", "line").alias("parts")).alias("b"))
+    lines = stored_without_shuffles(lines, "crowded-lines")
+    every = F.array(F.struct(F.lit(-1).alias("part"), F.lit(0).alias("cost")))
+    parts = lines.select("*", F.inline(F.concat(every, "b.parts")))
+    changes = parts.groupBy(*group, "part").agg(F.count("*").alias("n"))
+    left = parts.join(near.select(F.col("at").alias("near")), F.col("b.at") == F.col("near"), "left_anti").join(changes, [*group, "part"])
+    own = Window.partitionBy(*group, "b.at")
+    so_far = F.sum("cost").over(own.orderBy("n", "part").rowsBetween(Window.unboundedPreceding, 0))
+    asked = left.select("*", F.sum("cost").over(own).alias("all"), (so_far - F.col("cost")).alias("before"))
+    asked = asked.where(F.when(F.col("all") <= F.col("edits"), F.col("part") == -1).otherwise((F.col("cost") > 0) & (F.col("before") <= F.col("edits"))))
+    pairs = asked.select(*group, "part", "b").join(parts.select(*group, "part", F.col("b").alias("a")), [*group, "part"])
+    undone = [
+        F.aggregate(f"{x}.parts", F.lit(0), lambda n, c: n + F.when(F.array_contains(f"{y}.parts.part", c["part"]), 0).otherwise(c["cost"]))
+        for x, y in ("ab", "ba")
+    ]
+    # Two lines that share several earliest ones are compared by one of them only.
+    once = F.array_min(F.array_intersect("a.firsts", "b.firsts")) == F.col("first")
+    pairs = pairs.where((F.col("a.at") < F.col("b.at")) & may_be_near(F.col("a"), F.col("b")) & once & (F.greatest(*undone) <= F.col("edits")))
+    return pairs.select(F.col("a.at").alias("a"), F.col("b.at").alias("b"))
+
+
 def near_earlier(pairs: DataFrame, texts: DataFrame, edits: int | None) -> DataFrame:
     """``at`` of the lines ``b`` that are near their line ``a``."""
     pairs = stored_without_shuffles(pairs.distinct(), "line-pairs")
@@ -129,15 +206,16 @@ def near_repeats(lines: DataFrame, edits: int | None, min_chars: int) -> DataFra
     texts = stored_without_shuffles(texts.select("id", "at", "line"), "near-lines")
     measured = texts.select("id", "at", F.char_length("line").alias("size"), letter_counts(F.col("line")).alias("letters"))
     line = F.struct("at", "mark", "size", "letters")
-    met = stored_without_shuffles(met.join(measured, "id").select("place", "at", line.alias("b")), "met-lines")
+    met = stored_without_shuffles(met.join(measured, "id").select("place", "crowded", "at", line.alias("b")), "met-lines")
     earliest = met.groupBy("place").agg(F.min("b").alias("a"))
     pair = (F.col("a.at").alias("a"), F.col("b.at").alias("b"))
     by_first = met.join(earliest, "place").where((F.col("a.at") < F.col("b.at")) & may_be_near(F.col("a"), F.col("b")))
     near = near_earlier(by_first.select(*pair), texts, edits)
-    left = met.join(near, "at", "left_anti").select("place", "b")
+    left = met.where("not crowded").join(near, "at", "left_anti").select("place", "b")
     others = left.join(met.select("place", F.col("b").alias("a")), "place")
     others = others.where((F.col("a.at") < F.col("b.at")) & may_be_near(F.col("a"), F.col("b")))
-    near = near.unionByName(near_earlier(others.select(*pair), texts, edits))
+    others = others.select(*pair).unionByName(crowded_pairs(met, earliest, near, texts))
+    near = near.unionByName(near_earlier(others, texts, edits))
     return texts.select("id", "at").join(near, "at", "left_semi").select("id")
 
 
