@@ -8,7 +8,8 @@ equally long segments. The first ones are counted from the start of a line and
 the others from its end: of two near lines, some segment is whole and has no
 more edits before it (or behind it, if counted from the end) than segments. So
 it lies aside by no more than that number, and a line looks up few substrings
-for all lengths of a class.
+for all lengths of a class. It looks to one side only: if its segment lies on the
+other side, the other line finds what both have of it.
 
 Every different line is indexed once, by the length class, number and content of
 its segments, and looks up its own substrings there. Lines that meet, with
@@ -53,7 +54,7 @@ def allowed_edits(length: Column, edits: int | None) -> Column:
 def segments(edits: int) -> Column:
     """The segments of a line: the ``segment``, whether it is counted from the
     end, and the segments before it (``steps``), which is also the number of
-    characters that it may lie aside."""
+    characters that it may lie aside, to either side."""
     from_start = edits // 2 + 1
     sides = [(i, False, i) for i in range(from_start)] + [(from_start + i, True, i) for i in range(edits + 1 - from_start)]
     names = ("segment", "from_end", "steps")
@@ -76,12 +77,11 @@ def places(sized: DataFrame, edits: int | None, min_chars: int) -> DataFrame:
     width = F.floor(F.greatest(F.col("length") * CHARS_PER_EDIT, F.lit(min_chars)) / (F.col("edits") + 1)).cast("int")
     start = F.when(F.col("from_end"), size - (F.col("steps") + 1) * width).otherwise(F.col("steps") * width)
     # A substring is found by counting from the start of its text, so each segment is cut from a
-    # long line once, with the characters around it, and what lies aside from that piece.
-    piece = F.substring("line", start - F.col("steps") + 1, width + 2 * F.col("steps"))
-    pieces = asked.select("id", "length", "edits", "segment", "steps", (F.col("length") != own).alias("shorter"), width.alias("width"), piece.alias("piece"))
-    looked_up = pieces.select("*", F.explode(F.sequence(-F.col("steps"), F.col("steps"))).alias("aside"))
-    content = F.substring("piece", F.col("steps") + F.col("aside") + 1, F.col("width"))
-    mark = F.col("edits") * 2 + (F.col("shorter") | (F.col("aside") != 0)).cast("int")
+    # long line once, with the characters behind it, and what lies aside from that piece.
+    pieces = asked.select("id", "length", "edits", "segment", "steps", (width - F.col("steps")).alias("width"), F.substring("line", start + 1, width).alias("piece"))
+    looked_up = pieces.select("*", F.explode(F.sequence(F.lit(0), F.col("steps"))).alias("aside"))
+    content = F.substring("piece", F.col("aside") + 1, F.col("width"))
+    mark = F.col("edits") * 2 + (F.col("aside") != 0).cast("int")
     return looked_up.select(F.xxhash64("length", "segment", content).alias("place"), "id", mark.alias("mark"))
 
 
