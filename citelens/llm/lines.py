@@ -25,8 +25,10 @@ would already take some of the edits.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,6 +152,23 @@ def changed_parts(one: str, other: str) -> list[tuple[int, int]]:
     return list(zip(changed, costs.tolist()))
 
 
+def with_parts(lines: DataFrame) -> DataFrame:
+    """The :func:`changed_parts` between the texts ``one`` and ``line``, as
+    ``parts`` behind the other columns."""
+    schema = lines.drop("one", "line").schema
+    names = schema.names
+    kind = pa.list_(pa.struct([("part", pa.int32()), ("cost", pa.int32())]))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = zip(batch.column("one").to_pylist(), batch.column("line").to_pylist())
+            parts = [[{"part": part, "cost": cost} for part, cost in changed_parts(*pair)] for pair in texts]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(parts, kind)], [*names, "parts"])
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+    return lines.mapInArrow(compare, f"{fields}, parts array<struct<part: int, cost: int>>")
+
+
 def crowded_pairs(met: DataFrame, earliest: DataFrame, near: DataFrame, texts: DataFrame) -> DataFrame:
     """``a, b``: earlier and later lines that meet in crowded places and may be
     near, ``b`` not being one of ``near``.
@@ -162,9 +181,8 @@ def crowded_pairs(met: DataFrame, earliest: DataFrame, near: DataFrame, texts: D
     group = ["first", "edits"]
     crowd = met.where("crowded").join(earliest, "place").groupBy("b.at", F.shiftright("b.mark", 1).alias("edits"), "b.size", "b.letters")
     crowd = crowd.agg(F.collect_set("a.at").alias("firsts")).select("*", F.explode("firsts").alias("first"))
-    compare = F.pandas_udf(lambda a, b: pd.Series([changed_parts(x, y) for x, y in zip(a, b)]), "array<struct<part: int, cost: int>>")
     both = crowd.join(texts.select(F.col("at").alias("first"), F.col("line").alias("one")), "first").join(texts.select("at", "line"), "at")
-    lines = both.select(*group, F.struct("at", (F.col("edits") * 2).alias("mark"), "size", "letters", "firsts", compare("one", "line").alias("parts")).alias("b"))
+    lines = with_parts(both).select(*group, F.struct("at", (F.col("edits") * 2).alias("mark"), "size", "letters", "firsts", "parts").alias("b"))
     lines = stored_without_shuffles(lines, "crowded-lines")
     every = F.array(F.struct(F.lit(-1).alias("part"), F.lit(0).alias("cost")))
     parts = lines.select("*", F.inline(F.concat(every, "b.parts")))
